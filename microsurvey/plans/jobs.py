@@ -199,3 +199,59 @@ def decile_sex_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     people = pers.age_sex_composition(t).select("ecv_year", "hh_id", "women", "men")
     return inc.decile_sex_shares_of(inc.deciles_of(inc.analysis_rows(t)), people)
+
+
+# -- household table and head-based reports
+
+def household_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.household_database(_t(spark, data_dir))
+
+
+def income_distribution_2018(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.income_distribution_2018(_t(spark, data_dir))
+
+
+def household_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.household_link_audit(_t(spark, data_dir))
+
+
+def sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.sample_sizes(_t(spark, data_dir))
+
+
+def combined_indicator_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.combined_indicator_rate(_t(spark, data_dir))
+
+
+def poverty_by_head_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.poverty_by_head_activity(_t(spark, data_dir))
+
+
+def poverty_by_head_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.poverty_by_head_education(_t(spark, data_dir))
+
+
+def poverty_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.poverty_by_age_band(_t(spark, data_dir))
+
+
+def yearly_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+
+    return database.yearly_indicator_panel(_t(spark, data_dir))
