@@ -442,3 +442,52 @@ def decile_sex_shares_of(deciles: DataFrame, people: DataFrame) -> DataFrame:
         safe_div(F.col("__fw"), F.sum("__fw").over(year)).alias("women_share"),
         safe_div(F.col("__mw"), F.sum("__mw").over(year)).alias("men_share"),
     )
+
+
+# ---------------------------------------------------------------- monitoring
+
+def approx_poverty_line(t: SurveyTables) -> DataFrame:
+    """Sketch-guided weighted median, 60% line and headcount by year."""
+    from microsurvey.operators.approx import sketch_step_quantiles
+
+    rows = analysis_rows(t)
+    med = sketch_step_quantiles(rows, "x", "w", [0.5], YEAR, ["inc_med"])
+    lines = med.withColumn("pov_line", F.lit(0.6) * F.col("inc_med"))
+    c = attach_lines(counted(rows, "x", "w"), lines, YEAR)
+    w = F.col("w")
+    out = c.groupBy("ecv_year").agg(
+        F.first("inc_med").alias("inc_med"),
+        F.first("pov_line").alias("pov_line"),
+        (F.sum(F.when(F.col("x") < F.col("pov_line"), w).otherwise(0.0)) / F.sum(w)).alias("pov"),
+    )
+    return out.select(F.col("ecv_year").cast("int").alias("ecv_year"), "inc_med", "pov_line", "pov")
+
+
+def approx_decile_limits(t: SurveyTables) -> DataFrame:
+    """Sketch-guided weighted decile limits by year; the ends are the exact
+    minimum and maximum."""
+    from microsurvey.operators.approx import sketch_step_quantiles
+
+    rows = analysis_rows(t)
+    names = [f"L{k}" for k in range(1, 10)]
+    inner = sketch_step_quantiles(rows, "x", "w", [k / 10 for k in range(1, 10)], YEAR, names)
+    ends = counted(rows, "x", "w").groupBy("ecv_year").agg(F.min("x").alias("L0"), F.max("x").alias("L10"))
+    wide = keyed_join(ends, inner, YEAR, "left")
+    cells = [F.struct(F.lit(k).alias("k"), F.col(f"L{k}").alias("limit")) for k in range(11)]
+    long = wide.select("ecv_year", F.explode(F.array(*cells)).alias("c"))
+    return long.select(
+        F.col("ecv_year").cast("int").alias("ecv_year"), F.col("c.k").cast("int").alias("k"),
+        (F.col("c.k") / F.lit(10.0)).alias("p"), F.col("c.limit").alias("limit"),
+    )
+
+
+def approx_gini(t: SurveyTables) -> DataFrame:
+    """Weighted Gini by year (region null: the whole year) and by year and
+    region label, within 1% of the exact value."""
+    from microsurvey.operators.approx import sketch_gini
+
+    rows = regional_rows(t)
+    years = sketch_gini(rows, "x", "w", YEAR).select("ecv_year", F.lit(None).cast("string").alias("region"), "gini")
+    regions = sketch_gini(rows.where(F.col("region").isNotNull()), "x", "w", [*YEAR, "region"])
+    out = years.unionByName(regions.select("ecv_year", "region", "gini"))
+    return out.select(F.col("ecv_year").cast("int").alias("ecv_year"), "region", "gini")

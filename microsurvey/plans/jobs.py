@@ -76,7 +76,7 @@ def age_sex_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 def poverty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from microsurvey.sources.store import saved
 
-    return saved(spark, inc.poverty_report(_t(spark, data_dir)), "poverty_report")
+    return saved(spark, inc.poverty_report(_t(spark, data_dir)), "poverty_report", data_dir)
 
 
 def fgt_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,3 +255,154 @@ def yearly_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     from microsurvey.plans import database
 
     return database.yearly_indicator_panel(_t(spark, data_dir))
+
+
+# -- raw wave deliveries
+
+def dictionary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.sources import waves
+
+    return waves.dictionary_scan(_t(spark, data_dir).variable_dictionary())
+
+
+def variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.sources import waves
+
+    t = _t(spark, data_dir)
+    return waves.variable_catalog(t.wave_lines(), t.wave_manifest())
+
+
+def variable_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.sources import waves
+
+    t = _t(spark, data_dir)
+    return waves.variable_availability(t.wave_lines(), t.wave_manifest(), t.variable_dictionary())
+
+
+def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.sources import waves
+
+    t = _t(spark, data_dir)
+    return waves.manifest_scan(t.wave_lines(), t.wave_manifest())
+
+
+def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.session import output_dir
+    from microsurvey.sources.stacking import write_quarantine
+
+    t = _t(spark, data_dir)
+    return write_quarantine(spark, t.wave_lines(), output_dir(spark, "quarantine", data_dir))
+
+
+def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.sources import waves
+
+    return waves.delivery_log(_t(spark, data_dir).wave_lines())
+
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    from microsurvey.session import output_dir
+    from microsurvey.sources import waves
+    from microsurvey.sources.stacking import write_quarantine, write_typed
+
+    t = _t(spark, data_dir)
+    lines = t.wave_lines()
+    write_quarantine(spark, lines, output_dir(spark, "quarantine", data_dir))
+    rows = waves.ingest_type(lines, t.wave_manifest(), t.variable_dictionary(), kind)
+    return write_typed(spark, rows, kind, output_dir(spark, f"waves/{waves.TABLE_OF_TYPE[kind]}", data_dir))
+
+
+def ingest_household_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "d")
+
+
+def ingest_household_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "h")
+
+
+def ingest_person_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "r")
+
+
+def ingest_adult_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "p")
+
+
+def stack_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.session import output_dir
+    from microsurvey.sources import stacking
+
+    return stacking.stack_waves(spark, _t(spark, data_dir), output_dir(spark, "stacked", data_dir))
+
+
+def poverty_report_all_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and stack the delivered waves, then report every year."""
+    from microsurvey.session import output_dir
+    from microsurvey.sources import stacking
+    from microsurvey.sources.store import saved
+
+    t = _t(spark, data_dir)
+    target = output_dir(spark, "stacked", data_dir)
+    stacking.stack_waves(spark, t, target)
+    stacked = stacking.stacked_tables(spark, target, t)
+    return saved(spark, inc.poverty_report(stacked), "poverty_report_all_waves", data_dir)
+
+
+def export_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from microsurvey.plans import database
+    from microsurvey.session import output_dir
+    from microsurvey.sources import stacking
+
+    households = database.household_database(_t(spark, data_dir))
+    return stacking.export_by_year(spark, households, output_dir(spark, "export", data_dir))
+
+
+# -- continuous ingest
+
+def _wave_stream(spark: SparkSession, data_dir: str, name: str, report: bool):
+    from microsurvey.session import output_dir, state_dir
+    from microsurvey.streaming import waves as stream
+
+    t = _t(spark, data_dir)
+    dictionary = t.variable_dictionary()
+    hook = (lambda s, tables: stream.refresh_poverty_report(s, tables, dictionary)) if report else None
+    return stream.run_wave_stream(
+        spark,
+        data_dir,
+        t.wave_manifest(),
+        dictionary,
+        output_dir(spark, name, data_dir),
+        state_dir(spark, name, data_dir),
+        glob="wave_lines.parquet",
+        on_batch=hook,
+    )
+
+
+def stream_wave_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest stream over the delivered lines and return the chunk
+    summary (typed rows and quarantine are written beside it)."""
+    from microsurvey.streaming import waves as stream
+
+    tables = _wave_stream(spark, data_dir, "stream_wave_ingest", report=False)
+    return stream.chunk_summary(spark, tables)
+
+
+def stream_new_wave_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest stream, refreshing the poverty report of the new waves
+    after every batch, and return the report."""
+    tables = _wave_stream(spark, data_dir, "stream_new_wave_poverty", report=True)
+    return spark.read.parquet(tables.report())
+
+
+# -- monitoring
+
+def approx_poverty_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.approx_poverty_line(_t(spark, data_dir))
+
+
+def approx_decile_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.approx_decile_limits(_t(spark, data_dir))
+
+
+def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.approx_gini(_t(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -49,15 +49,34 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
+def output_dir(spark: SparkSession, name: str, scope: str | None = None) -> str:
     """Folder for a job's written tables.
 
     Uses the ``microsurvey.output.dir`` setting when present, else the
     session's warehouse folder, which a cluster points at shared storage.
+    ``scope`` (typically the input folder) adds a short digest to the path,
+    so runs over different inputs never share output folders.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "microsurvey", name)
+    parts = [root, "microsurvey"]
+    if scope:
+        parts.append(hashlib.sha1(scope.encode()).hexdigest()[:12])
+    parts.append(name)
+    return "/".join(p.rstrip("/") for p in parts)
+
+
+def state_dir(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """Folder for restart state (streaming checkpoints): under the cluster's
+    shared ``spark.checkpoint.dir`` when set, else beside the job outputs."""
+    base = checkpoint_dir(spark)
+    if not base:
+        return output_dir(spark, f"_state/{name}", scope)
+    parts = [base, "microsurvey"]
+    if scope:
+        parts.append(hashlib.sha1(scope.encode()).hexdigest()[:12])
+    parts.append(name)
+    return "/".join(p.rstrip("/") for p in parts)

@@ -27,9 +27,29 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), dy
     writer.parquet(path)
 
 
-def saved(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the job output ``name`` and return the written table."""
-    path = output_dir(spark, name)
+def saved(spark: SparkSession, df: DataFrame, name: str, scope: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the job output ``name`` (replacing an earlier one) and
+    return the written table."""
+    path = output_dir(spark, name, scope)
     write_parquet(df, path, partition_by, dynamic=False)
-    out = spark.read.parquet(path)
-    return out.select(*df.columns)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def existing_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of ``column`` that have a partition folder under ``path``.
+
+    Lists folder names only (one per partition value), through the cluster's
+    file system client.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
+    prefix = f"{column}="
+    found = set()
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            found.add(name[len(prefix):])
+    return found
