@@ -1,0 +1,85 @@
+"""Staging xz-compressed wave files into line rows.
+
+Spark has no xz codec, and an xz file cannot be split, so each file is read
+by exactly one task: the file list (one row per wave file, a fixed-size
+manifest) is spread one row per partition and every task streams its file
+through Python's ``lzma`` reader, emitting Arrow batches of a bounded number
+of lines. The result has the layout of the raw line table, so the staged
+lines feed the same ingest as delivered lines.
+
+Paths must be readable from the executors (a shared mount).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import lzma
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+STAGED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("chunk_id", T.LongType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+#: Lines per Arrow batch handed back to Spark.
+BATCH_LINES = 50_000
+
+
+def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        for file_name, path in zip(files["file_name"], files["path"]):
+            if not os.path.exists(path):
+                continue
+            stamp = dt.datetime.fromtimestamp(os.stat(path).st_mtime, tz=dt.timezone.utc).replace(tzinfo=None)
+            buf: list[str] = []
+            first = 1
+            with lzma.open(path, "rt", encoding="utf-8", newline="") as fh:
+                for raw in fh:
+                    buf.append(raw.rstrip("\r\n"))
+                    if len(buf) >= BATCH_LINES:
+                        yield _frame(file_name, stamp, first, buf)
+                        first += len(buf)
+                        buf = []
+            if buf:
+                yield _frame(file_name, stamp, first, buf)
+
+
+def _frame(file_name: str, stamp: dt.datetime, first: int, lines: list[str]) -> pd.DataFrame:
+    n = len(lines)
+    return pd.DataFrame(
+        {
+            "file_name": [file_name] * n,
+            "chunk_id": [1] * n,
+            "delivered_at": [stamp] * n,
+            "line_no": list(range(first, first + n)),
+            "line": lines,
+        }
+    )
+
+
+def stage_xz_files(files: DataFrame) -> DataFrame:
+    """Lines of the xz files listed in ``files`` (columns ``file_name`` and
+    ``path``), one task per file; missing files yield no lines. Each file is
+    one chunk delivered at the file's modification time."""
+    listed = files.select("file_name", "path").coalesce(1)
+    n = max(1, listed.count())
+    spread = listed.repartition(n)
+    return spread.mapInPandas(_read_files, STAGED_SCHEMA)
+
+
+def manifest_files(manifest: DataFrame, root: str) -> DataFrame:
+    """The manifest's files as (file_name, path) under ``root``, where each
+    wave is stored as ``root/<year>/<filename>``."""
+    path = F.concat_ws("/", F.lit(root.rstrip("/")), F.col("year").cast("string"), F.col("filename"))
+    return manifest.select(F.col("filename").alias("file_name"), path.alias("path"))
