@@ -45,19 +45,26 @@ HOUSEHOLD_COLUMNS = [
 def household_database(t: SurveyTables) -> DataFrame:
     """One row per register household and year with base, housing, adult,
     age, head and activity features. Feature blocks a household lacks stay
-    null (not 0)."""
-    base = hh.household_base(t.hh_register(), t.hh_detail(), t.region_labels())
-    housing = hh.housing_tenure(t.hh_register(), t.hh_detail())
-    blocks = [
-        housing,
-        pers.household_adult_counts(t),
-        pers.household_age_profile(t),
-        pers.household_head_features(t),
-        pers.household_activity(t),
-    ]
-    out = base
-    for block in blocks:
-        out = out.join(block, HH, "left")
+    null (not 0).
+
+    The register-detail join gives base and housing columns in one pass; the
+    adult table (de-duplicated once) feeds the adult roll-up and the head
+    lookup; persons feed the age profile. All roll-ups are keyed by
+    (ecv_year, hh_id), the key of the final joins.
+    """
+    rows = hh.with_region(hh.household_rows(t.hh_register(), t.hh_detail()), t.region_labels())
+    base = rows.select(
+        *[c for c in hh.base_columns()],
+        *[c.cast("int").alias(n) for n, c in hh.tenure_columns(F.col("ecv_year")).items()],
+        F.col("HB080").alias("head_id"),
+    )
+    adults = pers.harmonised_adults(t, with_months=True)
+    heads = pers.head_features_of(base.select("ecv_year", "hh_id", "head_id"), adults).drop("head_id")
+    out = (
+        base.join(pers.household_adult_rollup(adults), HH, "left")
+        .join(pers.household_age_profile(t), HH, "left")
+        .join(heads, HH, "left")
+    )
     return out.select(*HOUSEHOLD_COLUMNS)
 
 

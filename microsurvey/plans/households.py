@@ -54,11 +54,16 @@ def household_base(register: DataFrame, detail: DataFrame, regions: DataFrame) -
     """The base household table: weight, region label, density dummies, size,
     consumption units, type label, income, transfers and official flags."""
     rows = with_region(household_rows(register, detail), regions)
-    return rows.select(
+    return rows.select(*base_columns())
+
+
+def base_columns() -> list[F.Column]:
+    """Base household columns over linked register/detail rows with region."""
+    return [
         F.col("ecv_year").cast("int").alias("ecv_year"),
         F.col("hh_id").cast("long").alias("hh_id"),
         F.col("DB090").alias("hh_weight"),
-        "hh_region",
+        F.col("hh_region"),
         indicator(F.col("DB100") == 1).alias("hh_urb_hi"),
         indicator(F.col("DB100") == 3).alias("hh_urb_lo"),
         F.col("HX040").alias("hh_size"),
@@ -69,7 +74,7 @@ def household_base(register: DataFrame, detail: DataFrame, regions: DataFrame) -
         transfers(F.col("HY022_F"), F.col("HY020"), F.col("HY023")).alias("hh_trp"),
         F.col("vhPobreza").alias("hh_arope"),
         F.col("vhMATDEP").alias("hh_matdep"),
-    )
+    ]
 
 
 def tenure_columns(year: F.Column) -> dict[str, F.Column]:

@@ -111,14 +111,20 @@ def adult_fields(year: Column) -> dict[str, Column]:
     }
 
 
-def harmonised_adults(t: SurveyTables) -> DataFrame:
+def harmonised_adults(t: SurveyTables, with_months: bool = False) -> DataFrame:
     """One row per adult record, linked to its register row, with harmonised
     origin, nationality, education, work history, occupation, partner and
-    health fields."""
+    health fields. With ``with_months`` the seven activity month counts are
+    added from the same row, so household roll-ups need one adult table.
+
+    Both sides are de-duplicated on their (year, id) key, so the join reuses
+    that partitioning instead of shuffling again.
+    """
     p = t.adult_detail()
     r = t.person_register().withColumnsRenamed({"RB010": "PB010", "RB030": "PB030"})
     j = p.join(r, ["PB010", "PB030"], "left")
     year = F.col("PB010")
+    months = [c.alias(n) for n, c in era_month_counts(year).items()] if with_months else []
     return j.select(
         year.cast("int").alias("ecv_year"),
         F.col("PB030").cast("long").alias("indiv_id"),
@@ -126,6 +132,7 @@ def harmonised_adults(t: SurveyTables) -> DataFrame:
         F.col("PB040").alias("adult_factor"),
         *[c.alias(n) for n, c in person_fields(year).items()],
         *[c.alias(n) for n, c in adult_fields(year).items()],
+        *months,
     )
 
 
@@ -332,27 +339,56 @@ def head_column_name(field: str) -> str:
     return {"low_job": "hh_low_job", "eu2020": "hh_eu2020"}.get(field, f"head_{field}")
 
 
-def household_head_features(t: SurveyTables) -> DataFrame:
-    """Each register household with its head's harmonised attributes and the
-    head's yearly activity shares (months / 12)."""
-    reg = t.hh_register().select(F.col("DB010").alias("ecv_year"), F.col("DB030").alias("hh_id"))
-    det = t.hh_detail().select(F.col("HB010").alias("ecv_year"), F.col("HB030").alias("hh_id"), F.col("HB080").alias("head_id"))
-    hh = reg.join(det, HH, "left")
-    adults = harmonised_adults(t).select(
-        "ecv_year", "hh_id", F.col("indiv_id").alias("head_id"), *[F.col(f).alias(head_column_name(f)) for f in HEAD_FIELDS]
-    )
-    act = activity_months(t).select(
-        "ecv_year", F.col("indiv_id").alias("head_id"), *[(F.col(s) / F.lit(12.0)).alias(f"head_{s}") for s in STATES]
+HEAD_ORDER = [
+    "head_indiv_factor", "head_birth_year", "head_age", "head_female", "hh_low_job", "hh_eu2020",
+    "head_partner", "head_bad_health", "head_country_es", "head_country_eu", "head_country_other",
+    "head_nation_es", "head_nation_eu", "head_nation_other", "head_educ_none", "head_educ_prim",
+    "head_educ_sec_lo", "head_educ_sec_hi", "head_educ_sup", "head_never_worked", "head_exper",
+    "head_white_collar",
+]
+
+
+def head_features_of(households: DataFrame, adults: DataFrame) -> DataFrame:
+    """Attach the head's attributes and activity shares to each household.
+
+    ``households`` has (ecv_year, hh_id, head_id); ``adults`` is
+    :func:`harmonised_adults` with months. One join on (year, head id) finds
+    the head's adult row: its attributes count only when that adult belongs
+    to the household, while its activity counts whatever its household, as
+    activity is keyed by (year, person) alone.
+    """
+    a = adults.select(
+        "ecv_year", F.col("indiv_id").alias("head_id"), F.col("hh_id").alias("__head_hh"),
+        *[F.col(f).alias(head_column_name(f)) for f in HEAD_FIELDS],
+        *[(F.col(s) / F.lit(12.0)).alias(f"head_{s}") for s in STATES],
     )
-    j = hh.join(adults, ["ecv_year", "hh_id", "head_id"], "left").join(act, ["ecv_year", "head_id"], "left")
-    order = [
-        "head_indiv_factor", "head_birth_year", "head_age", "head_female", "hh_low_job", "hh_eu2020",
-        "head_partner", "head_bad_health", "head_country_es", "head_country_eu", "head_country_other",
-        "head_nation_es", "head_nation_eu", "head_nation_other", "head_educ_none", "head_educ_prim",
-        "head_educ_sec_lo", "head_educ_sec_hi", "head_educ_sup", "head_never_worked", "head_exper",
-        "head_white_collar",
-    ]
+    j = households.join(a, ["ecv_year", "head_id"], "left")
+    same = F.col("__head_hh") == F.col("hh_id")
     return j.select(
         F.col("ecv_year").cast("int").alias("ecv_year"), F.col("hh_id").cast("long").alias("hh_id"),
-        F.col("head_id").cast("long").alias("head_id"), *order, *[f"head_{s}" for s in STATES],
+        F.col("head_id").cast("long").alias("head_id"),
+        *[F.when(same, F.col(c)).alias(c) for c in HEAD_ORDER],
+        *[f"head_{s}" for s in STATES],
+    )
+
+
+def register_heads(t: SurveyTables) -> DataFrame:
+    """(ecv_year, hh_id, head_id) of every register household."""
+    reg = t.hh_register().select(F.col("DB010").alias("ecv_year"), F.col("DB030").alias("hh_id"))
+    det = t.hh_detail().select(F.col("HB010").alias("ecv_year"), F.col("HB030").alias("hh_id"), F.col("HB080").alias("head_id"))
+    return reg.join(det, HH, "left")
+
+
+def household_head_features(t: SurveyTables) -> DataFrame:
+    """Each register household with its head's harmonised attributes and the
+    head's yearly activity shares (months / 12)."""
+    return head_features_of(register_heads(t), harmonised_adults(t, with_months=True))
+
+
+def household_adult_rollup(adults: DataFrame) -> DataFrame:
+    """Adult counts and activity person-years per household in one
+    aggregation over the adult table with months."""
+    return adults.groupBy(*HH).agg(
+        *[strict_sum(F.col(src).cast("long")).alias(n) for n, src in ADULT_COUNTS.items()],
+        *[(F.sum(s) / F.lit(12.0)).alias(f"hh_{s}") for s in STATES],
     )
