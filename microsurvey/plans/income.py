@@ -491,3 +491,13 @@ def approx_gini(t: SurveyTables) -> DataFrame:
     regions = sketch_gini(rows.where(F.col("region").isNotNull()), "x", "w", [*YEAR, "region"])
     out = years.unionByName(regions.select("ecv_year", "region", "gini"))
     return out.select(F.col("ecv_year").cast("int").alias("ecv_year"), "region", "gini")
+
+
+def bottom_decile_share_by_region(t: SurveyTables) -> DataFrame:
+    """Share of each region's people in the national first decile, by year."""
+    d = deciles_of(regional_rows(t)).where(F.col("decile").isNotNull())
+    w = F.col("w")
+    out = d.groupBy("ecv_year", "region", "label_order").agg(
+        (F.sum(F.when(F.col("decile") == 1, w).otherwise(F.lit(0.0))) / F.sum(w)).alias("d1_share")
+    )
+    return out.select(F.col("ecv_year").cast("int").alias("ecv_year"), "region", "label_order", "d1_share")

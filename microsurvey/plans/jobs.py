@@ -406,3 +406,7 @@ def approx_decile_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.approx_gini(_t(spark, data_dir))
+
+
+def bottom_decile_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.bottom_decile_share_by_region(_t(spark, data_dir))
