@@ -59,6 +59,9 @@ def poverty_report(t: SurveyTables) -> DataFrame:
 
 
 def poverty_report_of(rows: DataFrame) -> DataFrame:
+    from microsurvey.sources.store import materialised
+
+    rows = materialised(rows.select("ecv_year", "hh_id", "x", "w"))
     lines = national_lines(rows)
     flags = with_poverty_flags(attach_lines(rows, lines, YEAR), "x")
     est = survey_means(

@@ -53,3 +53,18 @@ def existing_partitions(spark: SparkSession, path: str, column: str) -> set[str]
         if status.isDirectory() and name.startswith(prefix):
             found.add(name[len(prefix):])
     return found
+
+
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the cluster's checkpoint folder.
+
+    Used where several branches of one plan read the same derived rows: the
+    join that builds them runs once and the lineage is cut, so a lost
+    executor re-reads the checkpoint instead of recomputing the join. Without
+    a configured ``spark.checkpoint.dir`` the rows are left as a plan.
+    """
+    from microsurvey.session import checkpoint_dir
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
