@@ -146,3 +146,32 @@ def test_export_writes_every_household_once(spark, data_root):
     out = {r["ecv_year"]: (r["n_rows"], r["n_columns"]) for r in jobs.export_by_year(spark, d).collect()}
     table = {r["ecv_year"]: r["n"] for r in jobs.household_database(spark, d).groupBy("ecv_year").count().withColumnRenamed("count", "n").collect()}
     assert out == {y: (n, 68) for y, n in table.items()}
+
+
+def test_report_over_stacked_waves(spark, data_root):
+    from compare import SQL_DIR, same_rows
+
+    import duckdb
+
+    d = f"{data_root}/sf0.001"
+    report = jobs.poverty_report_all_waves(spark, d)
+    target = output_dir(spark, "stacked", d)
+    t = SurveyTables(spark, d)
+    delivered = {(r["type"], r["year"]) for r in W.delivered_years(t.wave_lines(), t.wave_manifest()).collect()}
+    for kind, name in W.TABLE_OF_TYPE.items():
+        year = W.YEAR_VARIABLE[kind]
+        new_years = [y for k, y in delivered if k == kind]
+        stacked = spark.read.parquet(f"{target}/{name}").drop("year")
+        fresh = W.ingest_type(t.wave_lines(), t.wave_manifest(), t.variable_dictionary(), kind)
+        raw = t.raw(name)
+        stored = raw.dropDuplicates(list(W.KEY_VARIABLES[kind])).where(~raw[year].isin(new_years))
+        expected = stored.select(*[stored[c].cast(fresh.schema[c].dataType) for c in fresh.columns]).unionByName(fresh)
+        got = stacked.select(*fresh.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    con = duckdb.connect()
+    for name in ("hh_register", "hh_detail"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * EXCLUDE (year) FROM read_parquet('{target}/{name}/*/*.parquet', hive_partitioning = true)")
+    cur = con.execute((SQL_DIR / "poverty_report.sql").read_text())
+    expected_rows = cur.fetchall()
+    problem = same_rows(report.columns, expected_rows, [tuple(r) for r in report.collect()])
+    assert problem is None, problem
