@@ -18,9 +18,9 @@ weight, weighted income and value range, a small table of at most
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,38 +64,9 @@ def sketch_step_quantiles(
     """Step-rule weighted quantiles (smallest x with cumulative weight >= pW)
     per group, sorting only the buckets that hold the answers."""
     by = list(by)
-    rows, _ = _bucketed(df, x, w, by)
-    per_bucket = rows.groupBy(*by, "__b").agg(F.sum("__w").alias("__bw"))
-    upto = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.select(
-        *by, "__b", "__bw", F.sum("__bw").over(upto).alias("__end"), F.sum("__bw").over(Window.partitionBy(*by)).alias("__tot")
-    )
-    targets = per_bucket.groupBy(*by).agg(
-        F.max("__tot").alias("__tot"),
-        *[F.min(F.when(F.col("__end") >= F.lit(float(p)) * F.col("__tot"), F.col("__b"))).alias(f"__t{i}") for i, p in enumerate(probs)],
-        F.max("__b").alias("__last"),
-    )
-    cells = [
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"), F.coalesce(F.col(f"__t{i}"), F.col("__last")).alias("__b"))
-        for i, p in enumerate(probs)
-    ]
-    wanted = targets.select(*by, "__tot", F.explode(F.array(*cells)).alias("c")).select(
-        *by, "__tot", "c.i", "c.p", "c.__b"
-    )
-    starts = per_bucket.select(*by, "__b", (F.col("__end") - F.col("__bw")).alias("__off"))
-    wanted = keyed_join(wanted, starts, [*by, "__b"], "inner")
-    # Target buckets: one row per (group, probability), a bounded table.
-    hot = wanted.select(*by, "__b").distinct()
-    inside = keyed_join(rows, hot, [*by, "__b"], "left_semi", broadcast=True)
-    vals = inside.groupBy(*by, "__b", "__x").agg(F.sum("__w").alias("__w"))
-    local = Window.partitionBy(*by, "__b").orderBy("__x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vals = vals.withColumn("__c", F.sum("__w").over(local))
-    joined = keyed_join(vals, wanted, [*by, "__b"], "inner", broadcast=True)
-    reached = F.col("__off") + F.col("__c") >= F.col("p") * F.col("__tot")
-    picked = joined.groupBy(*by, "i").agg(F.coalesce(F.min(F.when(reached, F.col("__x"))), F.max("__x")).alias("q"))
-    return picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(n) for i, n in enumerate(names)]
-    )
+    targets = [(lambda tot, p=float(p): F.lit(p) * tot) for p in probs]
+    out = values_at_weights(df, x, w, by, targets)
+    return out.select(*by, *[F.col(f"__v{i}").alias(n) for i, n in enumerate(names)])
 
 
 def sketch_gini(df: DataFrame, x: str, w: str, by: Sequence[str], tolerance: float = 0.01) -> DataFrame:
@@ -128,3 +99,45 @@ def sketch_gini(df: DataFrame, x: str, w: str, by: Sequence[str], tolerance: flo
     redo = keyed_join(counted(df, x, w), loose, by, "left_semi", broadcast=True)
     exact = gini(redo, x, w, by).select(*by, "gini")
     return good.unionByName(exact)
+
+
+def values_at_weights(df: DataFrame, x: str, w: str, by: Sequence[str], targets: Sequence[Callable[[Column], Column]]) -> DataFrame:
+    """Per group, for each target t(W) (a function of the group's total
+    weight W): the smallest x whose cumulative weight in ascending x reaches
+    t(W), else the largest x. Returns ``by``, ``__tot`` (W) and ``__v0``,
+    ``__v1``... in target order.
+
+    Exact: bucket totals locate the bucket holding each target, and only the
+    rows of those buckets are sorted (equal values merged first).
+    """
+    by = list(by)
+    rows, _ = _bucketed(df, x, w, by)
+    per_bucket = rows.groupBy(*by, "__b").agg(F.sum("__w").alias("__bw"))
+    upto = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = per_bucket.select(
+        *by, "__b", "__bw", F.sum("__bw").over(upto).alias("__end"), F.sum("__bw").over(Window.partitionBy(*by)).alias("__tot")
+    )
+    tot = F.col("__tot")
+    found = per_bucket.groupBy(*by).agg(
+        F.max("__tot").alias("__tot"),
+        F.max("__b").alias("__last"),
+        *[F.min(F.when(F.col("__end") >= t(tot), F.col("__b"))).alias(f"__t{i}") for i, t in enumerate(targets)],
+    )
+    cells = [
+        F.struct(F.lit(i).alias("i"), t(tot).alias("t"), F.coalesce(F.col(f"__t{i}"), F.col("__last")).alias("__b"))
+        for i, t in enumerate(targets)
+    ]
+    wanted = found.select(*by, F.explode(F.array(*cells)).alias("c")).select(*by, "c.i", "c.t", "c.__b")
+    starts = per_bucket.select(*by, "__b", (F.col("__end") - F.col("__bw")).alias("__off"))
+    # One row per (group, target): a bounded table.
+    wanted = keyed_join(wanted, starts, [*by, "__b"], "inner", broadcast=True)
+    hot = wanted.select(*by, "__b").distinct()
+    inside = keyed_join(rows, hot, [*by, "__b"], "left_semi", broadcast=True)
+    vals = inside.groupBy(*by, "__b", "__x").agg(F.sum("__w").alias("__vw"))
+    local = Window.partitionBy(*by, "__b").orderBy("__x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    vals = vals.withColumn("__c", F.sum("__vw").over(local))
+    joined = keyed_join(vals, wanted, [*by, "__b"], "inner", broadcast=True)
+    reached = F.col("__off") + F.col("__c") >= F.col("t")
+    picked = joined.groupBy(*by, "i").agg(F.coalesce(F.min(F.when(reached, F.col("__x"))), F.max("__x")).alias("q"))
+    wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"__v{i}") for i in range(len(targets))])
+    return keyed_join(wide, found.select(*by, "__tot"), by, "inner")

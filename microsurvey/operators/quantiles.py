@@ -8,16 +8,19 @@ Two quantile rules are in use in survey practice and both are provided:
   fractional part of h. It depends on the scale of the weights, which are
   therefore never normalised.
 
-Both reduce equal values to one value with the summed weight, rank the
-distinct values with :func:`running_sums`, and finish with one grouped
-aggregation of conditional minima, so the result is one small row per group.
+Both reduce to "the smallest value whose cumulative weight reaches t" for a
+few targets t per group. Equal values are merged first (map-side combined),
+small groups are ranked by one window each, and large groups sort only the
+value buckets that hold a target (see :mod:`microsurvey.operators.approx`),
+so no task ever sorts a whole survey year. The result is one small row per
+group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from microsurvey.functions.columns import keyed_join
@@ -48,6 +51,38 @@ def _q_name(p: float) -> str:
     return "q_" + repr(float(p)).replace(".", "_").replace("-", "m")
 
 
+def _values_at_weights(
+    df: DataFrame, x: str, w: str, by: Sequence[str], targets, rows_per_bucket: int
+) -> DataFrame:
+    """Per group: ``__tot`` (total weight) and ``__v<i>``, the smallest x whose
+    cumulative weight reaches target i (a function of the total), else the
+    largest x.
+
+    Small groups are ranked with one window per group. When any group is
+    larger than ``rows_per_bucket``, bucket totals from a value sketch locate
+    the buckets holding the targets and only those rows are sorted, so the
+    sort never covers a whole year. Both paths are exact.
+    """
+    by = list(by)
+    if not by:
+        out = _values_at_weights(df.withColumn("__all", F.lit(0)), x, w, ["__all"], targets, rows_per_bucket)
+        return out.drop("__all")
+    rows = counted(df, x, w)
+    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).collect()
+    if any(r["__n"] > rows_per_bucket for r in sizes):
+        from microsurvey.operators.approx import values_at_weights
+
+        return values_at_weights(rows, x, w, by, targets)
+    vals = rows.groupBy(*by, x).agg(F.sum(w).alias("__vw"))
+    upto = Window.partitionBy(*by).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = vals.select(*by, x, F.sum("__vw").over(upto).alias("__C"), F.sum("__vw").over(Window.partitionBy(*by)).alias("__T"))
+    top = F.max(F.col(x))
+    return ranked.groupBy(*by).agg(
+        F.max("__T").alias("__tot"),
+        *[F.coalesce(F.min(F.when(F.col("__C") >= t(F.col("__T")), F.col(x))), top).alias(f"__v{i}") for i, t in enumerate(targets)],
+    )
+
+
 def step_quantiles(
     df: DataFrame,
     x: str,
@@ -64,14 +99,9 @@ def step_quantiles(
     """
     by = list(by)
     names = list(names) if names else [_q_name(p) for p in probs]
-    ranked = ranked_values(df, x, w, by, rows_per_bucket)
-    cx = F.col(x)
-    top = F.max(cx)
-    aggs = [
-        F.coalesce(F.min(F.when(F.col("__C") >= F.lit(float(p)) * F.col("__C_total"), cx)), top).alias(n)
-        for p, n in zip(probs, names)
-    ]
-    return ranked.groupBy(*by).agg(*aggs)
+    targets = [(lambda tot, p=float(p): F.lit(p) * tot) for p in probs]
+    out = _values_at_weights(df, x, w, by, targets, rows_per_bucket)
+    return out.select(*by, *[F.col(f"__v{i}").alias(n) for i, n in enumerate(names)])
 
 
 def interpolated_quantiles(
@@ -92,25 +122,24 @@ def interpolated_quantiles(
     """
     by = list(by)
     names = list(names) if names else [_q_name(p) for p in probs]
-    ranked = ranked_values(df, x, w, by, rows_per_bucket)
-    cx = F.col(x)
-    total = F.col("__C_total")
-    top = F.max(cx)
-    aggs = [F.max(total).alias("__W")]
-    for p, n in zip(probs, names):
-        h = F.lit(1.0) + (total - F.lit(1.0)) * F.lit(float(p))
-        lo = F.greatest(F.floor(h).cast("double"), F.lit(1.0))
-        hi = F.least(lo + F.lit(1.0), total)
-        aggs.append(F.coalesce(F.min(F.when(F.col("__C") >= lo, cx)), top).alias(f"__lo_{n}"))
-        aggs.append(F.coalesce(F.min(F.when(F.col("__C") >= hi, cx)), top).alias(f"__hi_{n}"))
-    agg = ranked.groupBy(*by).agg(*aggs)
-    out = []
-    for p, n in zip(probs, names):
-        h = F.lit(1.0) + (F.col("__W") - F.lit(1.0)) * F.lit(float(p))
-        f = h - F.floor(h)
-        qlo, qhi = F.col(f"__lo_{n}"), F.col(f"__hi_{n}")
-        out.append(F.when(qlo == qhi, qlo).otherwise((F.lit(1.0) - f) * qlo + f * qhi).alias(n))
-    return agg.select(*by, *out)
+
+    def h(tot, p):
+        return F.lit(1.0) + (tot - F.lit(1.0)) * F.lit(float(p))
+
+    def lo(tot, p):
+        return F.greatest(F.floor(h(tot, p)).cast("double"), F.lit(1.0))
+
+    targets = []
+    for p in probs:
+        targets.append(lambda tot, p=p: lo(tot, p))
+        targets.append(lambda tot, p=p: F.least(lo(tot, p) + F.lit(1.0), tot))
+    out = _values_at_weights(df, x, w, by, targets, rows_per_bucket)
+    cols = []
+    for i, (p, n) in enumerate(zip(probs, names)):
+        f = h(F.col("__tot"), p) - F.floor(h(F.col("__tot"), p))
+        qlo, qhi = F.col(f"__v{2 * i}"), F.col(f"__v{2 * i + 1}")
+        cols.append(F.when(qlo == qhi, qlo).otherwise((F.lit(1.0) - f) * qlo + f * qhi).alias(n))
+    return out.select(*by, *cols)
 
 
 DECILE_PROBS = [k / 10 for k in range(11)]

@@ -27,6 +27,7 @@ def frame(spark, rows, cols=("x", "w")):
 
 @pytest.mark.parametrize("rpb", [1_000_000, 1])
 def test_step_and_interpolated_quantiles(spark, rpb):
+    # rpb = 1 takes the bucketed path that sorts only the target buckets.
     df = frame(spark, G1)
     probs = [0.0, 0.1, 0.25, 0.5, 0.8, 1.0]
     step = step_quantiles(df, "x", "w", probs, ["g"], [f"q{i}" for i in range(6)], rows_per_bucket=rpb).first()
@@ -120,3 +121,17 @@ def test_null_region_is_its_own_group(spark):
     out = {r["r"]: r["q"] for r in step_quantiles(df, "x", "w", [0.5], ["r"], ["q"]).collect()}
     assert out == {"A": 1.0, None: 2.0}
     assert not math.isnan(out[None])
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_bucketed_quantiles_equal_single_sort(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(g, float(rnd.choice([7, 7, 7, 7]) if rnd.random() < 0.3 else rnd.randint(-50, 500)), rnd.choice([0.25, 1.0, 2.5]))
+            for g in (1, 2) for _ in range(500)]
+    df = spark.createDataFrame(rows, "g int, x double, w double")
+    probs = [k / 10 for k in range(11)]
+    names = [f"q{k}" for k in range(11)]
+    for fn in (step_quantiles, interpolated_quantiles):
+        small = {r["g"]: [r[n] for n in names] for r in fn(df, "x", "w", probs, ["g"], names).collect()}
+        big = {r["g"]: [r[n] for n in names] for r in fn(df, "x", "w", probs, ["g"], names, rows_per_bucket=10).collect()}
+        assert small == big
