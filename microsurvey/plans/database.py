@@ -59,7 +59,11 @@ def household_database(t: SurveyTables) -> DataFrame:
         F.col("HB080").alias("head_id"),
     )
     adults = pers.harmonised_adults(t, with_months=True)
-    heads = pers.head_features_of(base.select("ecv_year", "hh_id", "head_id"), adults).drop("head_id")
+    # Head ids come from the detail rows alone; the base join is not repeated.
+    head_ids = t.hh_detail().select(
+        F.col("HB010").alias("ecv_year"), F.col("HB030").alias("hh_id"), F.col("HB080").alias("head_id")
+    )
+    heads = pers.head_features_of(head_ids, adults).drop("head_id")
     out = (
         base.join(pers.household_adult_rollup(adults), HH, "left")
         .join(pers.household_age_profile(t), HH, "left")

@@ -293,7 +293,14 @@ def age_sex_composition(t: SurveyTables) -> DataFrame:
 
 
 def household_age_profile(t: SurveyTables) -> DataFrame:
-    ind = harmonised_individuals(t)
+    """Mean age and counts of young, school-age and older members per
+    household, straight from the de-duplicated person register."""
+    persons = t.person_register()
+    ind = persons.select(
+        F.col("RB010").cast("int").alias("ecv_year"),
+        household_of(F.col("RB030")).alias("hh_id"),
+        (F.col("RB010") - F.col("RB080")).cast("int").alias("age"),
+    )
     age = F.col("age")
     return ind.groupBy(*HH).agg(
         strict_mean(age).alias("hh_mean_age"),
