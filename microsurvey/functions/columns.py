@@ -1,8 +1,9 @@
 """Column helpers that give survey code its missing-value rules.
 
-The survey scripts this library reproduces follow R's rules for missing
-values, which differ from SQL's in a few places. Each helper states the rule
-it implements so the difference is visible where it is used.
+Survey roll-ups here follow R's rules for missing values, which differ from
+SQL's in a few places (a sum with an unknown member is unknown, an undecided
+condition gives an unknown result). Each helper states the rule it
+implements so the difference is visible where it is used.
 """
 
 from __future__ import annotations

@@ -504,3 +504,14 @@ def bottom_decile_share_by_region(t: SurveyTables) -> DataFrame:
         (F.sum(F.when(F.col("decile") == 1, w).otherwise(F.lit(0.0))) / F.sum(w)).alias("d1_share")
     )
     return out.select(F.col("ecv_year").cast("int").alias("ecv_year"), "region", "label_order", "d1_share")
+
+
+def lorenz_by_region(t: SurveyTables) -> DataFrame:
+    """Lorenz points within each region label and year: every counted
+    household's midpoint rank and cumulative population and income shares
+    among the households of its region (the null region is its own group)."""
+    rows = regional_rows(t).select("ecv_year", "region", "label_order", "hh_id", "x", "w")
+    pts = lorenz_points(rows, "x", "w", "hh_id", ["ecv_year", "region"])
+    return pts.select(
+        F.col("ecv_year").cast("int").alias("ecv_year"), "region", "label_order", "hh_id", "x_rank", "pop_share", "income_share"
+    )

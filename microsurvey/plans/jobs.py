@@ -410,3 +410,7 @@ def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bottom_decile_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.bottom_decile_share_by_region(_t(spark, data_dir))
+
+
+def lorenz_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.lorenz_by_region(_t(spark, data_dir))

@@ -11,8 +11,8 @@ means the same thing in every wave:
 - occupation: PL050 up to 2010, PL051 to 2020, then PL051A or else PL051B;
 - monthly activity: PL210A-L up to 2008, PL211A-L (renumbered codes) after.
 
-Roll-ups to households follow the survey scripts' rule that a sum is unknown
-when any member's value is unknown.
+Roll-ups to households follow the rule that a sum is unknown when any
+member's value is unknown.
 """
 
 from __future__ import annotations
@@ -253,7 +253,7 @@ def age_sex_composition_of(persons: DataFrame) -> DataFrame:
 
     ``persons`` has RB010, RB030, RB080, RB090. Bands are 0-15, 16-29,
     30-44, 45-64 and 65-89; other or unknown ages have no band. A count is
-    unknown when any member's test is undecided, as in the survey scripts.
+    unknown when any member's test is undecided.
     """
     year = F.col("RB010")
     age = year - F.col("RB080")
