@@ -126,7 +126,14 @@ def household_link_audit(t: SurveyTables) -> DataFrame:
     heads = det_raw.select(F.col("HB010").alias("y"), F.col("HB030").alias("h"), F.col("HB080").alias("i"))
     reg_heads = reg.join(heads, ["y", "h"], "left")
     akeys_h = akeys.withColumn("h", F.floor(F.col("i") / 100).cast("long")).withColumn("__a", F.lit(1))
-    head_res = reg_heads.join(akeys_h, ["y", "h", "i"], "left").where(F.col("__a").isNull())
+    # Null head ids are unresolved without a join (null keys would crowd one partition).
+    head_res = (
+        reg_heads.where(F.col("i").isNotNull())
+        .join(akeys_h, ["y", "h", "i"], "left")
+        .where(F.col("__a").isNull())
+        .select("y", "h", "i")
+        .unionByName(reg_heads.where(F.col("i").isNull()).select("y", "h", "i"))
+    )
 
     old_p = persons.where((F.col("RB010") - F.col("RB080")) >= 16).select(
         F.col("RB010").alias("y"), F.col("RB030").alias("i")

@@ -369,14 +369,25 @@ def head_features_of(households: DataFrame, adults: DataFrame) -> DataFrame:
         *[F.col(f).alias(head_column_name(f)) for f in HEAD_FIELDS],
         *[(F.col(s) / F.lit(12.0)).alias(f"head_{s}") for s in STATES],
     )
-    j = households.join(a, ["ecv_year", "head_id"], "left")
+    # Households without a head id skip the join: null keys would all hash to
+    # one shuffle partition, and they match nothing anyway.
+    known = households.where(F.col("head_id").isNotNull())
+    unknown = households.where(F.col("head_id").isNull())
+    j = known.join(a, ["ecv_year", "head_id"], "left")
     same = F.col("__head_hh") == F.col("hh_id")
-    return j.select(
+    found = j.select(
         F.col("ecv_year").cast("int").alias("ecv_year"), F.col("hh_id").cast("long").alias("hh_id"),
         F.col("head_id").cast("long").alias("head_id"),
         *[F.when(same, F.col(c)).alias(c) for c in HEAD_ORDER],
         *[f"head_{s}" for s in STATES],
     )
+    missing = unknown.select(
+        F.col("ecv_year").cast("int").alias("ecv_year"), F.col("hh_id").cast("long").alias("hh_id"),
+        F.col("head_id").cast("long").alias("head_id"),
+        *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in HEAD_ORDER],
+        *[F.lit(None).cast("double").alias(f"head_{s}") for s in STATES],
+    )
+    return found.unionByName(missing)
 
 
 def register_heads(t: SurveyTables) -> DataFrame:
