@@ -28,6 +28,7 @@ from microsurvey.functions.columns import keyed_join
 from microsurvey.operators.inequality import gini
 from microsurvey.operators.prefix import SKETCH_ACCURACY, _bucket_index
 from microsurvey.operators.quantiles import counted
+from microsurvey.sources.store import materialised
 
 GRID = 1024
 
@@ -112,6 +113,8 @@ def values_at_weights(df: DataFrame, x: str, w: str, by: Sequence[str], targets:
     """
     by = list(by)
     rows, _ = _bucketed(df, x, w, by)
+    # The bucketed rows feed both the bucket totals and the refinement.
+    rows = materialised(rows)
     per_bucket = rows.groupBy(*by, "__b").agg(F.sum("__w").alias("__bw"))
     upto = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.select(
