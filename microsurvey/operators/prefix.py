@@ -99,6 +99,15 @@ def _bucket_index(df: DataFrame, x: str, key: str | None, n_max: int, out: str)
     return df
 
 
+def large_groups(df: DataFrame, by: Sequence[str], rows_per_bucket: int) -> tuple[int, list]:
+    """Number of groups and the keys of groups with more than
+    ``rows_per_bucket`` rows, from one aggregation folded to a single row."""
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    big = F.when(F.col("__n") > rows_per_bucket, F.struct(*[F.col(b) for b in by]))
+    row = sizes.agg(F.count(F.lit(1)).alias("g"), F.collect_list(big).alias("big")).first()
+    return row["g"], [tuple(r) for r in row["big"]]
+
+
 def running_sums(
     df: DataFrame,
     by: Sequence[str],
@@ -124,17 +133,19 @@ def running_sums(
     work = df.select(*df.columns, *[(F.col(v) if isinstance(v, str) else v).alias(f"__v_{n}") for n, v in sums.items()])
     names = list(sums)
 
-    # Group sizes first (one small row per group); the sketch is only worth
-    # its cost when some group needs more than one bucket.
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).collect()
+    # Group sizes first, folded to one row: the largest group, the number of
+    # groups and the keys of the groups larger than one bucket (at most
+    # rows / rows_per_bucket of them). Small groups never reach the driver.
+    n_groups, large_keys = large_groups(df, by, rows_per_bucket)
     bound_rows = []
     n_max = 0
-    if any(row["__n"] > rows_per_bucket for row in sizes):
+    if large_keys:
+        large = keyed_join(df, spark.createDataFrame(large_keys, df.select(*by).schema), by, "left_semi", broadcast=True)
         probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
         aggs = [F.count(F.lit(1)).alias("__n"), F.percentile_approx(F.col(x), probs, SKETCH_ACCURACY).alias("__qx")]
         if key is not None:
             aggs.append(F.percentile_approx(F.col(key), probs, SKETCH_ACCURACY).alias("__qk"))
-        for row in df.groupBy(*by).agg(*aggs).collect():
+        for row in large.groupBy(*by).agg(*aggs).collect():
             bx, bk = _pick_bounds(row["__qx"], row["__qk"] if key is not None else None, row["__n"], rows_per_bucket)
             n_max = max(n_max, len(bx))
             bound_rows.append((*[row[b] for b in by], [float(v) for v in bx], bk, len(bx)))
@@ -161,7 +172,8 @@ def running_sums(
     bounds = spark.createDataFrame(bound_rows, schema)
     xcol = "__xd"
     work = work.withColumn(xcol, F.col(x).cast("double"))
-    # One row per group with at most MAX_BUCKETS bounds: bounded, so broadcast.
+    # One row per large group with at most MAX_BUCKETS bounds: bounded, so
+    # broadcast. Other groups find no bounds and stay in bucket 0.
     work = keyed_join(work, bounds, by, "left", broadcast=True)
     kcol = None
     if key is not None:
@@ -178,7 +190,7 @@ def running_sums(
         *[F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in names],
         *([F.sum(f"__t_{n}").over(whole).alias(f"{n}_total") for n in names] if totals else []),
     )
-    small = len(bound_rows) * (n_max + 1) <= BROADCAST_ROWS
+    small = n_groups + sum(r[-1] for r in bound_rows) <= BROADCAST_ROWS
     work = keyed_join(work, offsets, [*by, "__b"], "inner", broadcast=small)
 
     win = (

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from microsurvey.functions.columns import keyed_join
-from microsurvey.operators.prefix import DEFAULT_ROWS_PER_BUCKET, running_sums
+from microsurvey.operators.prefix import DEFAULT_ROWS_PER_BUCKET, large_groups, running_sums
 
 
 def counted(df: DataFrame, x: str, w: str) -> DataFrame:
@@ -68,19 +68,28 @@ def _values_at_weights(
         out = _values_at_weights(df.withColumn("__all", F.lit(0)), x, w, ["__all"], targets, rows_per_bucket)
         return out.drop("__all")
     rows = counted(df, x, w)
-    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).collect()
-    if any(r["__n"] > rows_per_bucket for r in sizes):
-        from microsurvey.operators.approx import values_at_weights
-
-        return values_at_weights(rows, x, w, by, targets)
-    vals = rows.groupBy(*by, x).agg(F.sum(w).alias("__vw"))
-    upto = Window.partitionBy(*by).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = vals.select(*by, x, F.sum("__vw").over(upto).alias("__C"), F.sum("__vw").over(Window.partitionBy(*by)).alias("__T"))
-    top = F.max(F.col(x))
-    return ranked.groupBy(*by).agg(
-        F.max("__T").alias("__tot"),
-        *[F.coalesce(F.min(F.when(F.col("__C") >= t(F.col("__T")), F.col(x))), top).alias(f"__v{i}") for i, t in enumerate(targets)],
-    )
+    _, large_keys = large_groups(rows, by, rows_per_bucket)
+
+    def small_path(part: DataFrame) -> DataFrame:
+        vals = part.groupBy(*by, x).agg(F.sum(w).alias("__vw"))
+        upto = Window.partitionBy(*by).orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = vals.select(*by, x, F.sum("__vw").over(upto).alias("__C"), F.sum("__vw").over(Window.partitionBy(*by)).alias("__T"))
+        top = F.max(F.col(x))
+        return ranked.groupBy(*by).agg(
+            F.max("__T").alias("__tot"),
+            *[F.coalesce(F.min(F.when(F.col("__C") >= t(F.col("__T")), F.col(x))), top).alias(f"__v{i}") for i, t in enumerate(targets)],
+        )
+
+    if not large_keys:
+        return small_path(rows)
+    from microsurvey.operators.approx import values_at_weights
+
+    # Keys of the large groups: at most rows / rows_per_bucket, so broadcast.
+    keys = rows.sparkSession.createDataFrame(large_keys, rows.select(*by).schema)
+    large = keyed_join(rows, keys, by, "left_semi", broadcast=True)
+    small = keyed_join(rows, keys, by, "left_anti", broadcast=True)
+    cols = [*by, "__tot", *[f"__v{i}" for i in range(len(targets))]]
+    return values_at_weights(large, x, w, by, targets).select(*cols).unionByName(small_path(small).select(*cols))
 
 
 def step_quantiles(

@@ -135,3 +135,22 @@ def test_bucketed_quantiles_equal_single_sort(spark, seed):
         small = {r["g"]: [r[n] for n in names] for r in fn(df, "x", "w", probs, ["g"], names).collect()}
         big = {r["g"]: [r[n] for n in names] for r in fn(df, "x", "w", probs, ["g"], names, rows_per_bucket=10).collect()}
         assert small == big
+
+
+def test_mixed_large_and_small_groups(spark):
+    rnd = random.Random(11)
+    rows, key = [], 0
+    for g, n in ((2004, 400), (2005, 5), (None, 30)):
+        for _ in range(n):
+            key += 1
+            rows.append((g, float(rnd.choice([3, 3, 9]) if rnd.random() < 0.4 else rnd.randint(0, 90)), key, rnd.choice([0.5, 1.0])))
+    df = spark.createDataFrame(rows, "g int, x double, k long, w double")
+    got = running_sums(df, ["g"], "x", {"c": "w"}, key="k", rows_per_bucket=20)
+    expect = _brute_running(rows)
+    for r in got.collect():
+        assert r["c"] == pytest.approx(expect[(r["g"], r["k"])])
+    names = [f"q{k}" for k in range(11)]
+    probs = [k / 10 for k in range(11)]
+    small = {r["g"]: [r[n] for n in names] for r in step_quantiles(df, "x", "w", probs, ["g"], names).collect()}
+    mixed = {r["g"]: [r[n] for n in names] for r in step_quantiles(df, "x", "w", probs, ["g"], names, rows_per_bucket=20).collect()}
+    assert small == mixed and set(small) == {2004, 2005, None}
