@@ -121,11 +121,14 @@ def running_sums(
 
     ``sums`` maps each output name to the column summed. With ``totals``, a
     column ``<name>_total`` holds the group total of each sum. Rows whose ``x``
-    is null are not ranked and must be removed by the caller. ``key`` breaks
-    ties in ``x``; without it the caller must ensure ``x`` is unique within a
-    group (for instance by merging equal values first).
+    is null are not ranked and must be removed by the caller. ``key`` (an
+    integer column, such as a household id) breaks ties in ``x``; without it
+    the caller must ensure ``x`` is unique within a group (for instance by
+    merging equal values first).
     """
     by = list(by)
+    if key is not None and not isinstance(df.schema[key].dataType, T.IntegralType):
+        raise ValueError(f"tie-break key {key!r} must be an integer column")
     if not by:
         out = running_sums(df.withColumn("__all", F.lit(0)), ["__all"], x, sums, key, totals, rows_per_bucket)
         return out.drop("__all")
