@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microsurvey.functions.columns import keyed_join, safe_div
-from microsurvey.operators.estimates import weighted_mean
 from microsurvey.operators.poverty import attach_lines
 from microsurvey.operators.quantiles import assign_deciles, counted, decile_limits
 from microsurvey.plans import households as hh

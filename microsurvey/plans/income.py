@@ -17,16 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microsurvey.functions.columns import keyed_join, safe_div
-from microsurvey.operators.estimates import survey_means, weighted_mean, weighted_share
+from microsurvey.operators.estimates import survey_means, weighted_mean
 from microsurvey.operators.inequality import attach, gini, group_mean_ratio, lorenz_points, weighted_ranks
 from microsurvey.operators.poverty import attach_lines, headcount, poverty_lines, with_poverty_flags
 from microsurvey.operators.prefix import running_sums
 from microsurvey.operators.quantiles import (
-    DECILE_PROBS,
     assign_deciles,
     counted,
     decile_limits,
-    interpolated_quantiles,
     step_quantiles,
 )
 from microsurvey.plans.households import income_rows, tenure_columns, with_region

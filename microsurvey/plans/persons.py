@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microsurvey.functions.columns import (
-    count_true,
     household_of,
     if_else,
     indicator,

@@ -6,7 +6,6 @@ a questionnaire change or one way a value can be missing.
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import types as T
 
 from microsurvey.plans import households as hh
