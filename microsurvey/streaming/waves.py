@@ -7,8 +7,9 @@ rows. Each micro-batch:
    batch overwrites its own partitions, so a restart never doubles lines;
 2. for every chunk the batch touched, reads that chunk's landed lines (all
    batches so far, by partition pruning), keeps the latest delivery, and
-   rewrites the chunk's typed rows, quarantined lines and summary row,
-   partitioned by chunk.
+   rewrites the chunk's typed rows (one table for all file types, a column
+   per wanted variable), quarantined lines and summary row, partitioned by
+   chunk.
 
 A later delivery of a chunk therefore replaces the chunk's rows, including
 lines it no longer has: readers keep only rows stamped with the chunk's
@@ -61,8 +62,8 @@ class WaveStreamTables:
     def landing(self) -> str:
         return f"{self.root}/landing"
 
-    def typed(self, kind: str) -> str:
-        return f"{self.root}/typed/{W.TABLE_OF_TYPE[kind]}"
+    def typed(self) -> str:
+        return f"{self.root}/typed"
 
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -74,6 +75,18 @@ class WaveStreamTables:
         return f"{self.root}/report"
 
 
+def _all_variables(wanted: dict[str, list[tuple[str, str]]]) -> list[tuple[str, str]]:
+    """Every wanted variable of every file type once (names do not repeat
+    across types), in dictionary order."""
+    seen, out = set(), []
+    for variables in wanted.values():
+        for var, stype in variables:
+            if var not in seen:
+                seen.add(var)
+                out.append((var, stype))
+    return out
+
+
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -96,13 +109,15 @@ def process_batch(
     # The touched chunks' latest lines feed six writes; keep them for the batch.
     latest = W.latest_deliveries(lines).persist()
 
+    # All four file types go to one table in one write: every wanted variable
+    # of every type is a column, bound per delivery from its own header.
     lines_of_files = W.with_file_year(latest, manifest)
-    for kind, variables in wanted.items():
-        hdr = W.header_positions(W.header_table(lines_of_files), variables)
-        data = lines_of_files.where((F.col("line_no") > 1) & (F.col("type") == kind)).join(hdr, W.DELIVERY, "inner")
-        data = data.withColumn("__cells", W.split_fields(F.col("line"))).where(F.size("__cells") == F.col("n_expected"))
-        typed = data.select("file_name", "chunk_id", "delivered_at", "line", *W.typed_columns(variables))
-        _overwrite(typed, tables.typed(kind), ["file_name", "chunk_id"])
+    every = _all_variables(wanted)
+    hdr = W.header_positions(W.header_table(lines_of_files), every)
+    data = lines_of_files.where(F.col("line_no") > 1).join(hdr, W.DELIVERY, "inner")
+    data = data.withColumn("__cells", W.split_fields(F.col("line"))).where(F.size("__cells") == F.col("n_expected"))
+    typed = data.select("type", "file_name", "chunk_id", "delivered_at", "line", *W.typed_columns(every))
+    _overwrite(typed, tables.typed(), ["type", "file_name", "chunk_id"])
 
     bad = W.malformed_lines(latest)
     _overwrite(bad, tables.quarantine(), ["file_name", "chunk_id"])
@@ -139,7 +154,7 @@ def chunk_summary(spark: SparkSession, tables: WaveStreamTables) -> DataFrame:
 def current_typed(spark: SparkSession, tables: WaveStreamTables, kind: str, variables: list[tuple[str, str]]) -> DataFrame:
     """Typed rows of one type from each chunk's latest delivery, repeated
     lines of a file once."""
-    rows = spark.read.parquet(tables.typed(kind))
+    rows = spark.read.parquet(tables.typed()).where(F.col("type") == kind)
     latest = chunk_summary(spark, tables).select(
         "file_name", "chunk_id", F.col("last_delivered_at").alias("delivered_at")
     )
