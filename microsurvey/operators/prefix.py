@@ -6,11 +6,13 @@ ascending value order. A window partitioned by the group alone runs one task
 per group (a survey year can hold a third of all rows), and one without a
 partition runs a single task. Instead:
 
-1. One aggregation per group returns the row count and, when some group is
-   larger than one bucket, a quantile sketch of the value (and of the
-   tie-break key). These per-group summaries are small (at most
+1. One aggregation counts the rows of each group and folds the counts to a
+   single row: the number of groups and the keys of the groups larger than
+   one bucket. Only those large groups get a quantile sketch of the value
+   (and of the tie-break key); the sketches are small (at most
    ``MAX_BUCKETS`` numbers per group) and are collected once to fix the
-   bucket bounds, so every branch of the plan sees the same buckets.
+   bucket bounds, so every branch of the plan sees the same buckets. Small
+   groups stay in one bucket.
 2. Each row gets a bucket by binary search over its group's bounds, in the
    lexicographic order of (value, key). A value so frequent that it fills
    several buckets is split by key, so one hot value does not make one task.
