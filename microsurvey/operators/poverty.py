@@ -48,7 +48,8 @@ def with_poverty_flags(df: DataFrame, x: str, line: str = "pov_line") -> DataFra
     """Add ``pov``, ``pov_gap`` and ``pov_gap_sq`` (null when x or the line is)."""
     cx, z = F.col(x), F.col(line)
     pov = F.when(cx < z, F.lit(1.0)).when(cx >= z, F.lit(0.0))
-    gap = pov * safe_div(z - cx, z)
+    # Not poor means no gap, even when a zero line leaves the ratio undefined.
+    gap = F.when(pov == 0, F.lit(0.0)).otherwise(pov * safe_div(z - cx, z))
     return df.withColumns({"pov": pov, "pov_gap": gap}).withColumn("pov_gap_sq", F.col("pov_gap") * F.col("pov_gap"))
 
 
