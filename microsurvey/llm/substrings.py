@@ -48,13 +48,25 @@ def _docs_of(ids: pa.Array, first: int, last: int) -> np.ndarray:
     return np.asarray(ids.slice(first, last - first)).astype(np.int64)
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Rows (doc_id, places) from single places."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    cuts = np.concatenate(([0], np.flatnonzero(np.diff(docs)) + 1)) if len(docs) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(docs)), pa.int32()), pa.array(places, pa.int32()))
-    return pa.RecordBatch.from_arrays([pa.array(docs[cuts], pa.int64()), lists], ["doc_id", "places"])
+def _document_keys(docs: np.ndarray) -> np.ndarray:
+    return mixed(docs.view(np.uint64))
+
+
+def _by_document(places: DataFrame, parts: int) -> DataFrame:
+    """Rows (doc_id, places), one for each document with places, from what
+    tasks found of them."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, docs, at = received(batches, [np.int64, np.int32])
+        order = np.lexsort((at, docs))
+        docs, at = docs[order], at[order]
+        cuts = np.flatnonzero(np.append(True, np.diff(docs) != 0)[: len(docs)])
+        for first in range(0, len(cuts), 1000):
+            some = np.append(cuts, len(docs))[first : first + 1001]
+            lists = pa.ListArray.from_arrays(pa.array(some - some[0], pa.int32()), pa.array(at[some[0] : some[-1]], pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(docs[some[:-1]], pa.int64()), lists], ["doc_id", "places"])
+
+    return gathered(places, parts).mapInArrow(collect, "doc_id long, places array<int>")
 
 
 def repeated_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -91,10 +103,10 @@ def repeated_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         twice = np.zeros(len(keys), bool)
         twice[order[1:][same]] = twice[order[:-1][same]] = True
         twice |= mark > 0
-        yield _by_document(doc[twice], place[twice])
+        yield deal(_document_keys(doc[twice]), [doc[twice], place[twice]], parts)
 
     sent = docs.select("doc_id", "text").mapInArrow(send, dealt_schema(3))
-    return gathered(sent, parts).mapInArrow(find, "doc_id long, places array<int>")
+    return _by_document(gathered(sent, parts).mapInArrow(find, dealt_schema(2)), parts)
 
 
 def later_windows(docs: DataFrame, anchors: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -120,22 +132,19 @@ def later_windows(docs: DataFrame, anchors: DataFrame, window: int = WINDOW) ->
                 starts = np.flatnonzero(np.cumsum(change)[:-1])
                 which = np.searchsorted(begins, starts, "right") - 1
                 doc = _docs_of(held.column(0), first, last)[which]
-                keys, more, place = _spans(words, starts, window), _spans(words, starts, window, 1), (starts - begins[which]).astype(np.int32)
+                keys, more, place = _spans(words, starts, window), (_spans(words, starts, window, 1) >> np.uint64(32)).astype(np.uint32), (starts - begins[which]).astype(np.int32)
                 order, later = _later(keys, more, doc, place)
                 yield deal(_spread(keys[order], later), [more[order], doc[order], place[order], later.astype(np.uint8)], parts)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, more, doc, place, mark = received(batches, [np.uint64, np.int64, np.int32, np.uint8])
+        keys, more, doc, place, mark = received(batches, [np.uint32, np.int64, np.int32, np.uint8])
         order, later = _later(keys, more, doc, place)
         later |= mark[order] > 0
-        yield _by_document(doc[order][later], place[order][later])
-
-    near = docs.join(_in_one_row(anchors), "doc_id", "left").select("doc_id", "text", "places")
-    return gathered(near.mapInArrow(send, dealt_schema(4)), parts).mapInArrow(find, "doc_id long, places array<int>")
-
+        doc, place = doc[order][later], place[order][later]
+        yield deal(_document_keys(doc), [doc, place], parts)
 
-def _in_one_row(places: DataFrame) -> DataFrame:
-    return places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    near = docs.join(anchors, "doc_id", "left").select("doc_id", "text", "places")
+    return _by_document(gathered(near.mapInArrow(send, dealt_schema(4)), parts).mapInArrow(find, dealt_schema(2)), parts)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, carry: Sequence[str] = ()) -> DataFrame:
@@ -149,7 +158,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, carry: Sequence[str]
     and its text are one document, and lose only what that document repeats.
     """
     texts = docs.select("doc_id", "text")
-    starts = _in_one_row(later_windows(texts, repeated_anchors(texts, window), window))
+    starts = later_windows(texts, repeated_anchors(texts, window), window)
     if carry:  # beside the short lists, so that texts are still shuffled only once
         starts = docs.select("doc_id", *carry).dropDuplicates(["doc_id"]).join(starts, "doc_id", "left")
 
