@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -18,7 +19,7 @@ from sentencepiece import sentencepiece_model_pb2
 from microsurvey.llm.common import slices, table
 
 #: Chunks (words with their leading spaces) that a worker remembers at most.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 250_000
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
@@ -52,7 +53,7 @@ class PieceTokenizer:
         alone = re.escape("".join(c for c in map(chr, range(128)) if c not in joined and c != " "))
         self.chunks = re.compile(f"[{alone}]| *[^ {alone}]+| +")
         self.matches = ahocorasick.Automaton()
-        for text in self.ids:
+        for text in filter(lambda text: len(text) > 1, self.ids):  # a single character always matches
             self.matches.add_word(text, len(text))
         self.matches.make_automaton()
         self.known: dict[str, bytes] = {}
@@ -62,7 +63,7 @@ class PieceTokenizer:
         self.usable = {text for text in self.ids if len(text) == 1 or text in halves}
         self.right_edge = {text: self._edge(text, halves, 1) for text in self.usable}
         self.left_edge = {text: self._edge(text, halves, 0) for text in self.usable}
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
 
     def _edge(self, text: str, halves: dict[str, list[str]], side: int) -> list[tuple[str, float]]:
         """What stands at one end of a piece while it is being merged, from
@@ -113,7 +114,7 @@ class PieceTokenizer:
         while at < n:
             while size:
                 piece = chunk[at : at + size]
-                if (not before or fits(before, piece)) and (size == 1 or piece in usable) and not (failed and failed >> at + size & 1):
+                if (size == 1 or piece in usable) and (not before or fits(before, piece)) and not (failed and failed >> at + size & 1):
                     break
                 size -= 1
             if size:
@@ -188,7 +189,9 @@ def _lenient(data: bytes) -> str:
 @lru_cache(2)
 def _loaded(name: str) -> PieceTokenizer:
     with open(SparkFiles.get(name), "rb") as f:
-        return PieceTokenizer(f.read())
+        tokenizer = PieceTokenizer(f.read())
+    gc.freeze()  # its tables stay, so later collections needn't visit them
+    return tokenizer
 
 
 def _shipped(spark: SparkSession, model_file: str) -> str:
