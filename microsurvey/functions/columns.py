@@ -35,11 +35,6 @@ def strict_mean(c: Column | str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 
 
-def count_true(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true; 0 (not null) for an empty group."""
-    return F.count(F.when(cond, F.lit(1)))
-
-
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den``, null when either is null or the divisor is 0."""
     return F.when(den != 0, num / den)
@@ -60,14 +55,6 @@ def if_else(cond: Column, yes: Column, no: Column) -> Column:
     return F.when(cond, yes).when(~cond, no)
 
 
-def first_true_label(pairs: Sequence[tuple[Column, str]]) -> Column:
-    """Label of the first condition that holds, else null."""
-    out = None
-    for cond, label in pairs:
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
-
-
 def keyed_join(
     left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner", broadcast: bool = False
 ) -> DataFrame:

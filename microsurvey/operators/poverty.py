@@ -59,20 +59,6 @@ def attach_lines(df: DataFrame, lines: DataFrame, line_by: Sequence[str]) -> Dat
     return keyed_join(df, lines, list(line_by), "left", broadcast=True)
 
 
-def fgt(
-    df: DataFrame,
-    x: str,
-    w: str,
-    by: Sequence[str],
-    lines: DataFrame,
-    line_by: Sequence[str],
-) -> DataFrame:
-    """FGT(0, 1, 2) with standard errors per domain ``by`` against the lines of
-    ``line_by``. ``df`` holds the design rows (all rows with a weight)."""
-    rows = with_poverty_flags(attach_lines(df, lines.select(*line_by, "pov_line"), line_by), x)
-    return survey_means(rows, ["pov", "pov_gap", "pov_gap_sq"], w, by)
-
-
 def headcount(x: F.Column, line: F.Column) -> F.Column:
     """1.0 below the line, 0.0 at or above it, null if either is null."""
     return F.when(x < line, F.lit(1.0)).when(x >= line, F.lit(0.0))

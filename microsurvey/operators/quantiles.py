@@ -41,12 +41,6 @@ def value_weights(df: DataFrame, x: str, w: str, by: Sequence[str]) -> DataFrame
     return counted(df, x, w).groupBy(*by, x).agg(F.sum(w).alias("__w"))
 
 
-def ranked_values(df: DataFrame, x: str, w: str, by: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Distinct values with cumulative weight ``__C`` and group total ``__C_total``."""
-    vals = value_weights(df, x, w, by)
-    return running_sums(vals, by, x, {"__C": "__w"}, rows_per_bucket=rows_per_bucket)
-
-
 def _q_name(p: float) -> str:
     return "q_" + repr(float(p)).replace(".", "_").replace("-", "m")
 

@@ -346,6 +346,17 @@ def poverty_by_household_type(t: SurveyTables) -> DataFrame:
     return prof.select(F.col("ecv_year").cast("int").alias("ecv_year"), "hh_type", "population", "pov_rate", "n_sample")
 
 
+def gini_by_household_type(t: SurveyTables) -> DataFrame:
+    """Weighted Gini of income per consumption unit within each household type
+    and year; unknown types are a group of their own."""
+    from microsurvey.plans.households import household_type
+
+    rows = analysis_rows(t).withColumn("hh_type", household_type(F.col("HX060")))
+    population = counted(rows, "x", "w").groupBy("ecv_year", "hh_type").agg(F.sum("w").alias("population"))
+    g = keyed_join(gini(rows, "x", "w", [*YEAR, "hh_type"]), population, [*YEAR, "hh_type"])
+    return g.select(F.col("ecv_year").cast("int").alias("ecv_year"), "hh_type", "gini", "population", F.col("n_rows").alias("n_sample"))
+
+
 def poverty_by_urbanisation(t: SurveyTables) -> DataFrame:
     rows = analysis_rows(t).withColumn("density", F.col("DB100").cast("int"))
     prof = _poverty_profile(rows, ["density"])
@@ -388,11 +399,13 @@ def population_totals(t: SurveyTables) -> DataFrame:
 
 def poverty_interpolated_line_of(rows: DataFrame, people: DataFrame) -> DataFrame:
     """Interpolated-median line with headcounts for all, women and men and the
-    mean gap. ``people`` holds (ecv_year, hh_id, women, men) per household."""
+    mean gap. ``people`` holds (ecv_year, hh_id, women, men) per household.
+
+    Each rate counts the rows whose own weight is known and positive, so a
+    household of unknown size still counts for its women and men."""
     lines = interpolated_lines(rows)
-    c = counted(rows, "x", "w")
-    c = keyed_join(c, people, ["ecv_year", "hh_id"], "left")
-    c = attach_lines(c, lines, YEAR)
+    c = rows.where(F.col("x").isNotNull()).join(people, ["ecv_year", "hh_id"], "left")
+    c = attach_lines(c, lines, YEAR).where(F.col("pov_line").isNotNull())
     x, z = F.col("x"), F.col("pov_line")
     poor = headcount(x, z)
     gap = F.when(x <= z, safe_div(z - x, z)).when(x > z, F.lit(0.0))
@@ -410,7 +423,7 @@ def poverty_interpolated_line_of(rows: DataFrame, people: DataFrame) -> DataFram
 
 
 def mean_income_by_sex_of(rows: DataFrame, people: DataFrame) -> DataFrame:
-    r = keyed_join(rows, people, ["ecv_year", "hh_id"], "left")
+    r = rows.join(people, ["ecv_year", "hh_id"], "left")
     x = F.col("x")
     out = r.groupBy("ecv_year").agg(
         weighted_mean(x, F.col("w")).alias("mean_all"),
@@ -431,7 +444,7 @@ def decile_sex_shares_of(deciles: DataFrame, people: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     d = deciles.where(F.col("decile").isNotNull()).select("ecv_year", "hh_id", "decile", "DB090")
-    d = keyed_join(d, people, ["ecv_year", "hh_id"], "left")
+    d = d.join(people, ["ecv_year", "hh_id"], "left")
     per = d.groupBy("ecv_year", "decile").agg(
         F.sum(F.col("DB090") * F.col("women")).alias("__fw"),
         F.sum(F.col("DB090") * F.col("men")).alias("__mw"),

@@ -91,6 +91,10 @@ def gini_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.gini_by_region(_t(spark, data_dir))
 
 
+def gini_by_household_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.gini_by_household_type(_t(spark, data_dir))
+
+
 def gini_among_poor(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.gini_among_poor(_t(spark, data_dir))
 
@@ -368,12 +372,11 @@ def _wave_stream(spark: SparkSession, data_dir: str, name: str, report: bool):
     hook = (lambda s, tables: stream.refresh_poverty_report(s, tables, dictionary)) if report else None
     return stream.run_wave_stream(
         spark,
-        data_dir,
+        f"{data_dir}/wave_lines.{{parquet}}",  # as a pattern it may be one file or a folder of part files
         t.wave_manifest(),
         dictionary,
         output_dir(spark, name, data_dir),
         state_dir(spark, name, data_dir),
-        glob="wave_lines.parquet",
         on_batch=hook,
     )
 

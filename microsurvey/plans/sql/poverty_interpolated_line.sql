@@ -36,11 +36,11 @@ med AS (SELECT ecv_year, CASE WHEN qlo = qhi THEN qlo ELSE (1 - f) * qlo + f * q
   SELECT c.*, comp.women, comp.men, med.inc_med, med.pov_line,
     CASE WHEN c.x < med.pov_line THEN 1.0 ELSE 0.0 END AS poor,
     CASE WHEN c.x <= med.pov_line THEN (med.pov_line - c.x) / med.pov_line ELSE 0.0 END AS gap
-  FROM c JOIN med USING (ecv_year) LEFT JOIN comp ON comp.ecv_year = c.ecv_year AND comp.hh_id = c.hh_id
+  FROM (SELECT * FROM a WHERE x IS NOT NULL) c JOIN med USING (ecv_year) LEFT JOIN comp ON comp.ecv_year = c.ecv_year AND comp.hh_id = c.hh_id
 )
 SELECT ecv_year, any_value(inc_med) AS inc_med, any_value(pov_line) AS pov_line,
-  sum(w * poor) / sum(w) AS rate,
+  sum(CASE WHEN w > 0 THEN w * poor END) / sum(CASE WHEN w > 0 THEN w END) AS rate,
   sum(CASE WHEN DB090 * women > 0 THEN DB090 * women * poor END) / sum(CASE WHEN DB090 * women > 0 THEN DB090 * women END) AS rate_women,
   sum(CASE WHEN DB090 * men > 0 THEN DB090 * men * poor END) / sum(CASE WHEN DB090 * men > 0 THEN DB090 * men END) AS rate_men,
-  sum(w * gap) / sum(w) AS gap
+  sum(CASE WHEN w > 0 THEN w * gap END) / sum(CASE WHEN w > 0 THEN w END) AS gap
 FROM j GROUP BY ecv_year

@@ -222,7 +222,7 @@ def header_positions(hdr: DataFrame, variables: list[tuple[str, str]]) -> DataFr
     """Per delivery, the 1-based header position of each wanted variable (0 if
     absent). Computed once per delivery, not once per line."""
     return hdr.select(
-        *DELIVERY, "n_expected",
+        *DELIVERY, "n_expected", F.xxhash64("__names").alias("__header"),
         *[F.array_position(F.col("__names"), F.lit(v)).cast("int").alias(f"__i_{v}") for v, _ in variables],
     )
 
@@ -239,25 +239,27 @@ def typed_columns(variables: list[tuple[str, str]]) -> list[Column]:
     return cols
 
 
-def parsed_lines(lines: DataFrame, manifest: DataFrame, variables: list[tuple[str, str]]) -> DataFrame:
-    """Well-formed distinct data lines of the latest deliveries, with their
-    file's year and type, the header positions of ``variables`` and cells."""
-    latest = latest_deliveries(with_file_year(lines, manifest))
+def parsed_lines(lines: DataFrame, manifest: DataFrame, kind: str, variables: list[tuple[str, str]]) -> DataFrame:
+    """Well-formed distinct data lines of one type's latest deliveries, with
+    their file's year and type, the header positions of ``variables`` and
+    cells. Lines are bound to their header first: equal lines under headers
+    in another order are different records."""
+    latest = latest_deliveries(with_file_year(lines, manifest.where(F.col("type") == kind)))
     hdr = header_positions(header_table(latest), variables)
-    data = latest.where(F.col("line_no") > 1).dropDuplicates(["file_name", "line"])
-    data = data.join(hdr, DELIVERY, "inner").withColumn("__cells", split_fields(F.col("line")))
+    data = latest.where(F.col("line_no") > 1).join(hdr, DELIVERY, "inner")
+    data = data.dropDuplicates(["file_name", "__header", "line"]).withColumn("__cells", split_fields(F.col("line")))
     return data.where(F.size("__cells") == F.col("n_expected"))
 
 
-def typed_rows(parsed: DataFrame, kind: str, variables: list[tuple[str, str]]) -> DataFrame:
-    """Typed rows of one file type, columns in dictionary order."""
-    return parsed.where(F.col("type") == kind).select(*typed_columns(variables))
+def typed_rows(parsed: DataFrame, variables: list[tuple[str, str]]) -> DataFrame:
+    """Typed rows of parsed lines, columns in dictionary order."""
+    return parsed.select(*typed_columns(variables))
 
 
 def ingest_type(lines: DataFrame, manifest: DataFrame, dictionary: DataFrame, kind: str) -> DataFrame:
     """Typed rows of the delivered files of type ``kind``."""
     variables = wanted_variables(dictionary)[kind]
-    return typed_rows(parsed_lines(lines.where(F.col("file_name").isNotNull()), manifest, variables), kind, variables)
+    return typed_rows(parsed_lines(lines, manifest, kind, variables), variables)
 
 
 def delivered_years(lines: DataFrame, manifest: DataFrame) -> DataFrame:

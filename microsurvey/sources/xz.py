@@ -39,8 +39,6 @@ BATCH_LINES = 50_000
 def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for files in batches:
         for file_name, path in zip(files["file_name"], files["path"]):
-            if not os.path.exists(path):
-                continue
             stamp = dt.datetime.fromtimestamp(os.stat(path).st_mtime, tz=dt.timezone.utc).replace(tzinfo=None)
             buf: list[str] = []
             first = 1

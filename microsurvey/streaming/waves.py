@@ -85,23 +85,28 @@ def process_batch(
     """Land one micro-batch and rebuild the chunks it touched."""
     landed = batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
     _overwrite(landed, tables.landing(), ["file_name", "chunk_id", "epoch"])
-    touched = [(r["file_name"], r["chunk_id"]) for r in batch.select(*W.CHUNK).distinct().collect()]
-    if not touched:
+    touched = batch.select(*W.CHUNK).distinct()
+    if touched.isEmpty():
         return
-    cond = None
-    for f, c in touched:
-        term = (F.col("file_name") == f) & (F.col("chunk_id") == c)
-        cond = term if cond is None else cond | term
-    lines = spark.read.parquet(tables.landing()).where(cond).drop("epoch").dropDuplicates(LINE_KEYS)
+    landing = spark.read.schema(landed.schema).parquet(tables.landing())
+    lines = landing.join(touched, W.CHUNK, "left_semi").drop("epoch").dropDuplicates(LINE_KEYS)
     # The touched chunks' latest lines feed six writes; keep them for the batch.
     latest = W.latest_deliveries(lines).persist()
+    try:
+        _rebuild_chunks(latest, tables, manifest, wanted)
+    finally:
+        latest.unpersist()
+
 
+def _rebuild_chunks(latest: DataFrame, tables: WaveStreamTables, manifest: DataFrame, wanted: dict[str, list[tuple[str, str]]]) -> None:
+    """Rewrite the typed rows, quarantined lines and summary of the chunks in
+    ``latest``."""
     lines_of_files = W.with_file_year(latest, manifest)
     for kind, variables in wanted.items():
         hdr = W.header_positions(W.header_table(lines_of_files), variables)
         data = lines_of_files.where((F.col("line_no") > 1) & (F.col("type") == kind)).join(hdr, W.DELIVERY, "inner")
         data = data.withColumn("__cells", W.split_fields(F.col("line"))).where(F.size("__cells") == F.col("n_expected"))
-        typed = data.select("file_name", "chunk_id", "delivered_at", "line", *W.typed_columns(variables))
+        typed = data.select("file_name", "chunk_id", "delivered_at", "__header", "line", *W.typed_columns(variables))
         _overwrite(typed, tables.typed(kind), ["file_name", "chunk_id"])
 
     bad = W.malformed_lines(latest)
@@ -127,13 +132,20 @@ def process_batch(
         F.coalesce(F.col("quarantined"), F.lit(0)).cast("long").alias("quarantined"),
     )
     _overwrite(summary, tables.summary(), ["file_name", "chunk_id"])
-    latest.unpersist()
 
 
 def chunk_summary(spark: SparkSession, tables: WaveStreamTables) -> DataFrame:
     """One row per (file, chunk): its latest delivery and line counts."""
     s = spark.read.parquet(tables.summary())
-    return s.select("file_name", "chunk_id", "year", "type", "last_delivered_at", "data_lines", "loaded", "quarantined")
+    return s.select("file_name", F.col("chunk_id").cast("long").alias("chunk_id"), "year", "type", "last_delivered_at", "data_lines", "loaded", "quarantined")
+
+
+def current_quarantine(spark: SparkSession, tables: WaveStreamTables) -> DataFrame:
+    """Malformed lines of each chunk's latest delivery. A clean redelivery
+    leaves none of its chunk."""
+    latest = chunk_summary(spark, tables).select("file_name", "chunk_id", F.col("last_delivered_at").alias("delivered_at"))
+    bad = spark.read.parquet(tables.quarantine())
+    return bad.withColumn("chunk_id", F.col("chunk_id").cast("long")).join(latest, W.DELIVERY, "left_semi")
 
 
 def current_typed(spark: SparkSession, tables: WaveStreamTables, kind: str, variables: list[tuple[str, str]]) -> DataFrame:
@@ -143,7 +155,7 @@ def current_typed(spark: SparkSession, tables: WaveStreamTables, kind: str, vari
     latest = chunk_summary(spark, tables).select(
         "file_name", "chunk_id", F.col("last_delivered_at").alias("delivered_at")
     )
-    rows = rows.join(latest, W.DELIVERY, "left_semi").dropDuplicates(["file_name", "line"])
+    rows = rows.join(latest, W.DELIVERY, "left_semi").dropDuplicates(["file_name", "__header", "line"])
     return rows.select(*[F.col(v).cast(t).alias(v) for v, t in variables])
 
 

@@ -132,6 +132,53 @@ def test_stream_equals_batch_over_split_files(spark, data_root):
     assert {tuple(r) for r in S.chunk_summary(spark, tables).collect()} == before
 
 
+def _with_lines(spark, source, folder, lines, parts):
+    """A copy of a test folder's small tables with other raw lines."""
+    for name in ("wave_manifest", "variable_dictionary"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    lines.repartition(parts).write.parquet(f"{folder}/wave_lines.parquet")
+
+
+def test_streams_read_a_table_of_part_files(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="stream-parts-")
+    _with_lines(spark, src, folder, spark.read.parquet(f"{src}/wave_lines.parquet"), 3)
+    one, many = jobs.stream_wave_ingest(spark, src), jobs.stream_wave_ingest(spark, folder)
+    assert dict(many.dtypes)["chunk_id"] == "bigint"
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+    log = {(r.file_name, r.chunk_id): r for r in jobs.delivery_log(spark, src).collect() if not r.superseded}
+    counts = {(r.file_name, r.chunk_id): (r.data_lines, r.quarantined) for r in one.collect()}
+    assert counts == {k: (r.data_lines, r.malformed) for k, r in log.items()}
+    reports = [sorted(map(tuple, jobs.stream_new_wave_poverty(spark, d).collect())) for d in (src, folder)]
+    assert len(reports[0]) == 3
+    for a, b in zip(*reports, strict=True):
+        assert a == pytest.approx(b)
+
+
+def test_equal_lines_under_other_headers_are_different_records(spark):
+    import datetime as dt
+
+    at = dt.datetime(2025, 4, 1)
+    rows = [("f", 1, at, 1, "DB010,DB030"), ("f", 1, at, 2, "7,8"), ("f", 2, at, 1, "DB030,DB010"), ("f", 2, at, 2, "7,8"), ("f", 2, at, 3, "7,8")]
+    lines = spark.createDataFrame(rows, S.LINE_SCHEMA)
+    manifest = spark.createDataFrame([(2022, "d", "f")], "year int, type string, filename string")
+    names = [("DB010", "int"), ("DB030", "bigint")]
+    assert sorted(map(tuple, W.typed_rows(W.parsed_lines(lines, manifest, "d", names), names).collect())) == [(7, 8), (8, 7)]
+
+
+def test_stacking_follows_corrected_stored_years(spark, data_root):
+    from microsurvey.sources import stacking
+
+    t = SurveyTables(spark, f"{data_root}/sf0.001")
+    target = tempfile.mkdtemp(prefix="stacked-")
+    before = {(r.type, r.year): r.n_rows for r in stacking.stack_waves(spark, t, target).collect()}
+    register = t.raw("hh_register")
+    fewer = register.where("DB010 <> 2010 or DB030 % 2 = 0")
+    after = {(r.type, r.year): r.n_rows for r in stacking.stack_waves(spark, t.with_frames(hh_register=fewer), target).collect()}
+    half = fewer.where("DB010 = 2010").count()
+    assert 0 < half < before["d", 2010] and after == before | {("d", 2010): half}
+
+
 def test_stack_waves_is_idempotent(spark, data_root):
     d = f"{data_root}/sf0.001"
     first = {tuple(r) for r in jobs.stack_waves(spark, d).collect()}
