@@ -45,6 +45,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def batch_texts(spark: SparkSession) -> None:
+    """Send texts to Python workers a thousand at a time, not ten thousand: they
+    may be long, and a worker keeps the memory that its largest batch took. A
+    session that sets its own number keeps it."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "1000")
+
+
 def word_count(text) -> F.Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

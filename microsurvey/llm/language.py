@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import table, text_slices
+from microsurvey.llm.common import batch_texts, table, text_slices
 
 #: Labelled documents that a model learns from, for each language (about).
 DOCUMENTS_PER_LANGUAGE = 2000
@@ -105,6 +105,7 @@ def learned_trees(labelled: DataFrame, text: str, label: str, per_language: int
     the text, so reruns agree. Only the counts of short byte sequences in this
     sample reach the driver.
     """
+    batch_texts(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text is not null and label is not null")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}  # a row for each language
     if not sizes:

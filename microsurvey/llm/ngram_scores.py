@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import hashed_words, mixed, settled, table, text_slices
+from microsurvey.llm.common import batch_texts, hashed_words, mixed, settled, table, text_slices
 from microsurvey.llm.exchange import deal, dealt_schema, gathered, partitions, received
 
 #: Words with n-gram counts of their own; all others share one class.
@@ -149,6 +149,7 @@ def scored(docs: DataFrame, learns: Column) -> DataFrame:
     a document gets from them is added to what its own task knows.
     """
     spark, parts = docs.sparkSession, partitions(docs)
+    batch_texts(spark)
     docs = docs.select("doc_id", F.coalesce(learns, F.lit(False)).alias("learns"), "text")
     shared = spark.sparkContext.broadcast(trained(docs.where("learns")))  # SHORTLIST squared numbers
     sums = "doc_id long, n_tokens long, n_known long, others long, counts double, pairs double"

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from microsurvey.llm.common import slices, table
+from microsurvey.llm.common import batch_texts, table
 
 #: Chunks (words with their leading spaces) that a worker remembers at most.
-REMEMBERED_CHUNKS = 250_000
+REMEMBERED_CHUNKS = 200_000
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
@@ -196,6 +196,7 @@ def _loaded(name: str) -> PieceTokenizer:
 
 def _shipped(spark: SparkSession, model_file: str) -> str:
     """Send the model file (under a megabyte) to the executors once."""
+    batch_texts(spark)
     name = os.path.basename(model_file)
     if name not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
         spark.sparkContext.addFile(model_file)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import settled, table
+from microsurvey.llm.common import batch_texts, settled, table
 from microsurvey.llm.components import connected_components
 
 BITS = 64
@@ -169,6 +169,7 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RA
     included. Documents with equal fingerprints enter the comparison as one.
     Null, empty and wordless texts share the fingerprint 0.
     """
+    batch_texts(docs.sparkSession)
     prints = settled(docs.select("doc_id", simhash(F.col("text"), words).alias("print")))
     classes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     reached = connected_components(near_links(classes, "print", radius), "a", "b")

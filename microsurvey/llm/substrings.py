@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import hashed_words, mixed, table, text_slices
+from microsurvey.llm.common import batch_texts, hashed_words, mixed, table, text_slices
 from microsurvey.llm.exchange import deal, dealt_schema, gathered, partitions, received
 
 #: Words in the shortest sequence that counts as repeated.
@@ -157,6 +157,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, carry: Sequence[str]
     stays whole. Null and empty texts have no words. Rows that repeat a doc_id
     and its text are one document, and lose only what that document repeats.
     """
+    batch_texts(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     starts = later_windows(texts, repeated_anchors(texts, window), window)
     if carry:  # beside the short lists, so that texts are still shuffled only once
