@@ -83,11 +83,17 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([PrefixHashes(text.as_py()).fingerprint() for text in texts], pa.string())
 
 
-@F.arrow_udf(T.LongType())
-def common_prefix(texts: pa.Array, others: pa.Array) -> pa.Array:
-    """Number of code points up to the first difference of two texts."""
-    pairs = zip(texts, others, strict=True)
-    return pa.array([PrefixHashes(a.as_py()).common_extension(PrefixHashes(b.as_py())) for a, b in pairs], pa.int64())
+@F.arrow_udf(T.StructType([T.StructField("fingerprint", T.StringType()), T.StructField("other_fingerprint", T.StringType()), T.StructField("shared_prefix", T.LongType())]))
+def compared(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """Fingerprints of two text columns, and the number of code points up to
+    the first difference, from one pass over each text."""
+    rows = []
+    for text, other in zip(texts, others, strict=True):
+        a, b = PrefixHashes(text.as_py()), PrefixHashes(other.as_py())
+        rows.append((a.fingerprint(), b.fingerprint(), a.common_extension(b)))
+    columns = list(zip(*rows, strict=True)) or [(), (), ()]
+    kinds = (pa.string(), pa.string(), pa.int64())
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["fingerprint", "other_fingerprint", "shared_prefix"])
 
 
 def likeness_of(one: str, other: str) -> float:
