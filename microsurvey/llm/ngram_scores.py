@@ -1,215 +1,289 @@
-"""Language-model scores of documents by Katz backoff."""
+"""Language-model scores of documents by Katz backoff.
+
+The model is P(word | word before) over all words of the corpus, however rare:
+
+* A pair seen r times has r over the count of the word before, times the
+  Good-Turing discount of r.
+* What the discounts of a word's followers leave over goes to the words never
+  seen after it, in proportion to their own probabilities, so that all
+  followers of a word add up to 1 exactly.
+* A word's own probability is its count plus one over all; one more share is
+  kept for all unknown words together.
+
+Counts of words and pairs lie in ranges of their hashes, one for each task, so
+no task and no worker holds the model. Documents are taken together in blocks of
+some million words. A block asks for each of its distinct words and pairs once:
+a word that stands in every document costs a task no more than one number a block.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import batch_texts, hashed_words, mixed, settled, table, text_slices
-from microsurvey.llm.exchange import deal, dealt_schema, gathered, partitions, received
-
-#: Words with n-gram counts of their own; all others share one class.
-SHORTLIST = 1000
-#: Counts up to this one are discounted.
-DISCOUNTED = 5
+from microsurvey.llm.common import batch_texts, hashed_words, mixed, table, text_slices, written
+from microsurvey.llm.exchange import deal, gathered, packed, partitions, unpacked
+
+#: Words that are looked up together.
+BLOCK_WORDS = 1 << 21
+#: Counts up to this one have a Good-Turing discount; larger ones give up a
+#: hundredth of a count, so that every word leaves something for new followers.
+DISCOUNTED, LEFT = 5, 0.01
+#: Kinds of rows: a block, and what it asks about words and about pairs.
+BLOCK, WORDS, PAIRS = 0, 1, 2
+#: Hash of the end of a text, which also stands before its first word.
+END = np.uint64(0)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ASKED = "block long, kind int, part int, keys binary"
 
 
-def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Row ranges with the hashes of their words, A-Z as a-z, and the index of
-    each text's first word."""
-    for first, last, data, offsets in text_slices(texts):
-        words, _, _, begins = hashed_words(_LOWER[data], offsets)
-        yield first, last, words, begins
-
-
-@dataclass
-class KatzModel:
-    """P(word | word before) = P(class | class before) * P(word | class).
-
-    Each word of the shortlist is a class, and so are the end of a text, which
-    also stands before its first word, and all other words together. A class
-    pair seen r times has its count over the count of the class before, times a
-    Good-Turing discount for small r. What this leaves goes to the pairs not
-    seen, in proportion to the classes' own probabilities, so that each row of
-    ``log_pairs`` adds up to 1 exactly. Within the class of other words, a
-    word counts once more than seen, and all unseen ones together once.
-    """
-
-    shortlist: np.ndarray
-    log_counts: np.ndarray
-    log_pairs: np.ndarray
-    train_tokens: int
-    kinds: int
-    other_total: int
-
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.shortlist, words)
-        if not len(self.shortlist):
-            return at
-        return np.where(self.shortlist[np.minimum(at, len(self.shortlist) - 1)] == words, at, len(self.shortlist))
-
-
-def class_pairs(classes: np.ndarray, begins: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code of every class with the one before it, with an end after each
-    text, and the index of each text's first one."""
-    starts = begins + np.arange(len(begins))
-    now = np.full(starts[-1], end)
-    now[np.arange(len(classes)) + np.repeat(np.arange(len(begins) - 1), np.diff(begins))] = classes
-    return np.append(end, now[:-1]) * (end + 1) + now, starts
-
-
-def discounts(counts: np.ndarray, most: int = DISCOUNTED) -> np.ndarray:
-    """Good-Turing discounts for counts 0 to ``most``; half a count is taken
-    where the numbers of rare counts are too few for an estimate."""
-    n = np.bincount(np.minimum(counts[counts > 0], most + 2), minlength=most + 3).astype(float)
-    r = np.arange(1, most + 1)
+def discounts(seen: np.ndarray) -> np.ndarray:
+    """Good-Turing discounts for counts 0, 1, ... from the number of pairs with
+    each count, the last of which has none; half a count is taken where the
+    numbers of rare pairs are too few for an estimate."""
+    n, r = np.asarray(seen, float), np.arange(1, len(seen) - 1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        tail = (most + 1) * n[most + 1] / n[1]
+        tail = (len(r) + 1) * n[-1] / n[1]
         found = ((r + 1) * n[r + 1] / n[r] / r - tail) / (1 - tail)
     return np.append(1.0, np.where((found > 0) & (found < 1), found, (r - 0.5) / r))
 
 
-def katz_table(pairs: np.ndarray) -> np.ndarray:
-    """Probabilities from counts of (class before, class)."""
-    single = pairs.sum(0) + 1.0
-    single /= single.sum()
-    rate = discounts(pairs.ravel())[np.minimum(pairs, DISCOUNTED)] * (pairs <= DISCOUNTED) + (pairs > DISCOUNTED)
-    total = pairs.sum(1, keepdims=True)
-    seen = pairs * rate / np.maximum(total, 1)
-    full = (seen.sum(1, keepdims=True) >= 1 - 1e-12) & (pairs == 0).any(1, keepdims=True)
-    seen = np.where(full, seen * total / (total + 1.0), seen)  # no small count, but something unseen
-    unseen = np.where(pairs == 0, single, 0.0)
-    backoff = (1 - seen.sum(1, keepdims=True)) / np.maximum(unseen.sum(1, keepdims=True), 1e-300)
-    out = seen + unseen * np.where(unseen.any(1, keepdims=True), backoff, 0)
-    return out / out.sum(1, keepdims=True)
-
-
-def trained(docs: DataFrame, shortlist: int = SHORTLIST) -> KatzModel:
-    """Count words, then class pairs, over all texts. Only totals, the
-    shortlist and the counts of its pairs reach the driver."""
-    parts, texts = partitions(docs), docs.select("text")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, words, _ in _word_hashes(batch.column(0)):
-                yield deal(*(lambda keys, n: (keys, [n.astype(np.int32)]))(*np.unique(words, return_counts=True)), parts)
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = received(batches, [np.int32])
-        words, at = np.unique(keys, return_inverse=True)
-        counts = np.bincount(at, n, len(words)).astype(np.int64)
-        top = np.lexsort((words, -counts))[:shortlist]
-        rows = [np.append(words[top].view(np.int64), 0), np.append(counts[top], counts.sum()), np.append(np.zeros(len(top), np.int64), len(words))]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, rows), pa.array(np.arange(len(top) + 1) == len(top))], ["word", "n", "kinds", "sums"])
-
-    counted = settled(gathered(texts.mapInArrow(count, dealt_schema(1)), parts).mapInArrow(total, "word long, n long, kinds long, sums boolean"))
-    tokens, kinds = (x or 0 for x in counted.where("sums").agg(F.sum("n"), F.sum("kinds")).first())
-    top = counted.where("not sums").orderBy(F.desc("n"), "word").limit(shortlist).toPandas()
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, counts = words[order], top["n"].to_numpy(np.int64)[order]
-    model = KatzModel(words, counts, np.zeros(0), 0, 0, 0)
-    end = len(words) + 1
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, words, begins in _word_hashes(batch.column(0)):
-                codes, n = np.unique(class_pairs(model.classes(words), begins, end)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
-
-    found = texts.mapInArrow(pair, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros((end + 1) ** 2, np.int64)
-    pairs[np.asarray(found.column("code"))] = np.asarray(found.column("n"))
-    pairs = pairs.reshape(end + 1, end + 1)
-    ends = int(pairs[:, end].sum())
-    log_counts = np.log10(np.concatenate((counts, [0, ends])) + 1.0)
-    others = int(tokens - counts.sum() + kinds - len(words) + 1)
-    return KatzModel(words, log_counts, np.log10(katz_table(pairs)).ravel(), tokens + ends, kinds + (ends > 0), others)
+def discounted(counts: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Counts of pairs less what they leave for pairs not seen."""
+    return np.where(counts < len(rates), counts * rates[np.minimum(counts, len(rates) - 1)], counts - LEFT)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, learns, text) as blocks: each distinct word once, in order
+    of its hash, and the texts as places in that list."""
+    held: list[tuple] = []
+    made = 0
+
+    def block() -> pa.RecordBatch:
+        ids, learns, hashes, sizes = zip(*held, strict=True)
+        size = np.concatenate(sizes)
+        all_words = np.concatenate(hashes)
+        text = np.full(len(all_words) + len(size), END)
+        text[np.arange(len(all_words)) + np.repeat(np.arange(len(size)), size)] = all_words
+        words, tokens = np.unique(text, return_inverse=True)
+        docs = pa.concat_arrays(ids)
+        row = {
+            "block": pa.array([TaskContext.get().partitionId() + (made << 31)], pa.int64()),
+            "kind": pa.array([BLOCK], pa.int32()),
+            "docs": pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+        }
+        parts = (np.concatenate(learns), (size + 1).astype(np.int32), tokens.astype(np.int32), np.diff(words, prepend=END))
+        return pa.RecordBatch.from_pydict(row | {k: pa.array([packed(x)], pa.binary()) for k, x in zip(("learns", "sizes", "tokens", "words"), parts, strict=True)})
+
+    for batch in batches:
+        for first, last, data, offsets in text_slices(batch.column(2)):
+            words, _, _, begins = hashed_words(_LOWER[data], offsets)
+            ids, learns = (batch.column(i).slice(first, last - first) for i in (0, 1))
+            held.append((ids, np.asarray(learns.cast(pa.int8())), words, np.diff(begins)))
+            if sum(len(h[2]) for h in held) >= BLOCK_WORDS:
+                yield block()
+                held, made = [], made + 1
+    if held:
+        yield block()
+
+
+def _contents(row: dict) -> tuple[np.ndarray, ...]:
+    """Learns, sizes, tokens and words of a block."""
+    kinds = {"learns": np.int8, "sizes": np.int32, "tokens": np.int32, "words": np.uint64}
+    learns, sizes, tokens, words = (unpacked(row[k], kind) for k, kind in kinds.items())
+    return learns, sizes, tokens, np.cumsum(words, dtype=np.uint64)
+
+
+def _pairs(tokens: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, word before and word of each distinct pair, in order of the hash,
+    and the pair that ends at each token."""
+    codes, at = np.unique(np.append(0, tokens[:-1]).astype(np.int64) * len(words) + tokens, return_inverse=True)
+    before, now = np.divmod(codes, len(words))
+    keys = mixed(words[before] * _ODD + words[now])
+    order = np.argsort(keys, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return keys[order], before[order], now[order], place[at]
+
+
+def _asked(block: int, kind: int, keys: np.ndarray, columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    dealt = deal(keys, columns, parts)
+    head = {"block": pa.array(np.full(dealt.num_rows, block)), "kind": pa.array(np.full(dealt.num_rows, kind, np.int32))}
+    return pa.RecordBatch.from_pydict(head | dict(zip(dealt.schema.names, dealt.columns, strict=True)))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _joined(rows: list[dict], column: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(unpacked(r[column], kind) for r in rows)])
+
+
+def _keys(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all rows, and where each row's keys end."""
+    keys = [np.cumsum(unpacked(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
+    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.cumsum([len(k) for k in keys])
+
+
+def _answers(rows: list[dict], ends: np.ndarray, values: np.ndarray) -> Iterator[dict]:
+    for row, answer in zip(rows, np.split(values, ends[:-1]) if len(rows) else [], strict=True):
+        yield {"block": row["block"], "kind": row["kind"], "part": row["part"], "answer": packed(answer)}
+
+
+def _by_block(rows: DataFrame, parts: int) -> DataFrame:
+    """Each block in one task, followed by its answers in the order it asked."""
+    return rows.repartitionById(parts, F.pmod("block", F.lit(parts)).cast("int")).sortWithinPartitions("block", "kind", "part")
+
+
+def _counted(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often the learning texts have each word and pair that a block asks
+    for, times two, plus one for one of the blocks that have it; and rows
+    without a block that hold ``sums``: tokens, distinct words, and pairs seen
+    0, 1, ... times."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            learns, sizes, tokens, words = _contents(row)
+            weights = np.repeat(learns, sizes)
+            yield _asked(row["block"], WORDS, words, [np.bincount(tokens, weights, len(words)).astype(np.int32)], parts)
+            keys, _, _, at = _pairs(tokens, words)
+            yield _asked(row["block"], PAIRS, keys, [np.bincount(at, weights, len(keys)).astype(np.int32)], parts)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sums = list(_rows(batches)), np.zeros(DISCOUNTED + 4, np.int64)
+        schema = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("answer", pa.binary()), ("sums", pa.list_(pa.int64()))])
+        for kind in (WORDS, PAIRS):
+            mine = [r for r in rows if r["kind"] == kind]
+            keys, ends = _keys(mine)
+            n = _joined(mine, "c0", np.int32)
+            distinct, at = np.unique(keys, return_inverse=True)
+            totals = np.bincount(at, n, len(distinct)).astype(np.int64)
+            having = np.flatnonzero(n)
+            one = np.zeros(len(keys), np.int64)
+            one[having[np.unique(at[having], return_index=True)[1]]] = 1
+            yield pa.RecordBatch.from_pylist(list(_answers(mine, ends, totals[at] * 2 + one)), schema)
+            if kind == WORDS:
+                sums[:2] = totals.sum(), np.count_nonzero(totals)
+            else:
+                sums[2:] = np.bincount(totals[totals <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
+        yield pa.RecordBatch.from_pylist([{"sums": sums.tolist()}], schema)
+
+    asked = blocks.mapInArrow(ask, f"{_ASKED}, c0 binary")
+    return written(gathered(asked, parts).mapInArrow(answer, "block long, kind int, part int, answer binary, sums array<long>"))
+
+
+def _begun(blocks: DataFrame, counted: DataFrame, rates: np.ndarray, scale: int, parts: int) -> DataFrame:
+    """Scores of all documents but for the share that a word leaves to new
+    followers, where one is needed; and what each block knows of those shares
+    (of every pair, one block) or asks for."""
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in groupby(_rows(batches), itemgetter("block")):
+            first, *answers = rows
+            _, sizes, tokens, words = _contents(first)
+            count = _joined([r for r in answers if r["kind"] == WORDS], "answer", np.int64) >> 1
+            found = _joined([r for r in answers if r["kind"] == PAIRS], "answer", np.int64)
+            seen, mine = found > 1, found % 2 == 1
+            found >>= 1
+            kept = discounted(found, rates)
+            _, before, now, at = _pairs(tokens, words)
+            single = np.log10((count + 1) / scale)
+            value = np.where(seen, np.log10(np.where(seen, kept, 1)), single[now]) - np.log10(np.maximum(count[before], 1))
+            starts = np.cumsum(sizes) - sizes
+            new = np.flatnonzero((~seen & (count[before] > 0))[at])
+            needs = np.zeros(len(words), np.int8)
+            needs[before[at[new]]] = 1
+            numbers = {
+                "sizes": sizes,
+                "known": np.add.reduceat(count[tokens] > 0, starts, dtype=np.int32),
+                "base": np.add.reduceat(single[tokens], starts),
+                "score": np.add.reduceat(value[at], starts),
+                "new_docs": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[new],
+                "new_words": (np.cumsum(needs, dtype=np.int32) - 1)[before[at[new]]],
+            }
+            docs = pa.array([first["docs"]], pa.list_(pa.int64()))
+            head = {"block": pa.array([block]), "kind": pa.array([BLOCK], pa.int32()), "docs": docs}
+            yield _filled(head | {k: pa.array([packed(x)], pa.binary()) for k, x in numbers.items()})
+            left = np.bincount(before[mine], (found - kept)[mine], len(words))
+            taken = np.bincount(before[mine], count[now[mine]] + 1, len(words)).astype(np.int64)
+            tells = (taken > 0) | (needs > 0)
+            asked = _asked(block, WORDS, words[tells], [left[tells], taken[tells], needs[tells]], parts)
+            yield _filled(dict(zip(asked.schema.names, asked.columns, strict=True)))
+
+    kinds = {"block": pa.int64(), "kind": pa.int32(), "part": pa.int32(), "docs": pa.list_(pa.int64())}
+    binaries = ["keys", "c0", "c1", "c2", "sizes", "known", "base", "score", "new_docs", "new_words"]
+    kinds |= dict.fromkeys(binaries, pa.binary())
+
+    def _filled(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        n = len(columns["block"])
+        return pa.RecordBatch.from_pydict({k: columns.get(k, pa.nulls(n, kind)) for k, kind in kinds.items()})
+
+    both = blocks.unionByName(counted.where("block is not null").drop("sums"), allowMissingColumns=True)
+    return written(_by_block(both, parts).mapInArrow(begin, "block long, kind int, part int, docs array<long>, " + ", ".join(f"{c} binary" for c in binaries)))
+
+
+def _backoff(begun: DataFrame, scale: int, parts: int) -> DataFrame:
+    """Log10 of what each word that a block asks for leaves to its new
+    followers, over the sum of their own probabilities."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(_rows(batches))
+        keys, ends = _keys(rows)
+        left, taken, needs = (_joined(rows, c, kind) for c, kind in (("c0", np.float64), ("c1", np.int64), ("c2", np.int8)))
+        distinct, at = np.unique(keys, return_inverse=True)
+        share = np.bincount(at, left, len(distinct)) / (1 - np.bincount(at, taken, len(distinct)) / scale)
+        needed = np.flatnonzero(needs)
+        values = np.log10(share[at[needed]])
+        schema = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int32()), ("answer", pa.binary())])
+        yield pa.RecordBatch.from_pylist(list(_answers(rows, np.searchsorted(needed, ends), values)), schema)
+
+    asked = begun.where(F.col("kind") == WORDS).select("block", "kind", "part", "keys", "c0", "c1", "c2")
+    return gathered(asked, parts).mapInArrow(answer, "block long, kind int, part int, answer binary")
 
 
 def scored(docs: DataFrame, learns: Column) -> DataFrame:
     """Rows (doc_id, n_tokens, n_known, train_tokens, base_score, score), one
-    for each doc_id.
+    for each input row.
 
     Tokens are the words with A-Z as a-z, then one end. The model learns from
     the rows where ``learns`` holds. ``score`` is the log10 probability of the
-    text under ``KatzModel``, ``base_score`` that under single words counted
-    once more than seen; ``n_known`` counts the tokens seen in learning. Null
-    and empty texts are an end alone. Rows that repeat a doc_id add up. Nothing
-    to learn from leaves every token unseen.
-
-    Other words than the shortlist's are looked up where their counts meet; what
-    a document gets from them is added to what its own task knows.
+    text under the Katz model, ``base_score`` that under single words;
+    ``n_known`` counts the tokens seen in learning. Null and empty texts are an
+    end alone. Repeated rows count and are scored each. With nothing to learn
+    from, every token is unknown and has probability 1.
     """
     spark, parts = docs.sparkSession, partitions(docs)
     batch_texts(spark)
-    docs = docs.select("doc_id", F.coalesce(learns, F.lit(False)).alias("learns"), "text")
-    shared = spark.sparkContext.broadcast(trained(docs.where("learns")))  # SHORTLIST squared numbers
-    sums = "doc_id long, n_tokens long, n_known long, others long, counts double, pairs double"
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        end = len(model.shortlist) + 1
-        for batch in batches:
-            for first, last, words, begins in _word_hashes(batch.column(1)):
-                codes, starts = class_pairs(model.classes(words), begins, end)
-                now = codes % (end + 1)
-                add = lambda values, kind, starts=starts: pa.array(np.add.reduceat(values, starts[:-1], dtype=kind))
-                logs = model.log_counts[now]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(np.diff(starts)), add(logs > 0, np.int64), add(now == end - 1, np.int64), add(logs, np.float64), add(model.log_pairs[codes], np.float64)],
-                    ["doc_id", "n_tokens", "n_known", "others", "counts", "pairs"],
-                )
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for first, last, words, begins in _word_hashes(batch.column(2)):
-                row = np.repeat(np.arange(first, last), np.diff(begins))
-                other = model.classes(words) == len(model.shortlist)
-                words, row = words[other], row[other]
-                order = np.lexsort((row, words))
-                words, row = words[order], row[order]
-                cuts = np.flatnonzero(np.append(True, (np.diff(words) != 0) | (np.diff(row) != 0))[: len(words)])
-                n, row = np.diff(np.append(cuts, len(words))), row[cuts]
-                learns = np.asarray(batch.column(1).take(pa.array(row)).cast(pa.int8()))
-                yield deal(words[cuts], [np.asarray(batch.column(0))[row], (2 * n + learns).astype(np.int32)], parts)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, n = received(batches, [np.int64, np.int32])
-        _, at = np.unique(keys, return_inverse=True)
-        counts = np.bincount(at, (n >> 1) * (n & 1))[at] if len(keys) else np.zeros(0)
-        ids, doc = np.unique(docs, return_inverse=True)
-        known, logs = np.bincount(doc, (n >> 1) * (counts > 0), len(ids)), np.bincount(doc, (n >> 1) * np.log10(counts + 1), len(ids))
-        yield deal(mixed(ids.view(np.uint64)), [ids, known.astype(np.int32), logs], parts)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, docs, known, logs = received(batches, [np.int64, np.int32, np.float64])
-        ids, doc = np.unique(docs, return_inverse=True)
-        none = np.zeros(len(ids), np.int64)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, none, np.bincount(doc, known, len(ids)).astype(np.int64), none, np.bincount(doc, logs, len(ids)), none.astype(float)))], ["doc_id", "n_tokens", "n_known", "others", "counts", "pairs"])
-
-    rare = gathered(gathered(docs.mapInArrow(send, dealt_schema(2)), parts).mapInArrow(look_up, dealt_schema(3)), parts).mapInArrow(add_up, sums)
-    known = docs.select("doc_id", "text").mapInArrow(local, sums)
-    # what the pairs give is complete but for the words within the class of others
-    both = known.union(rare.select("doc_id", "n_tokens", "n_known", "others", "counts", F.col("counts").alias("pairs")))
-    model = shared.value
-    every = both.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "others", "counts", "pairs")])
-    return every.select(
-        "doc_id",
-        "n_tokens",
-        "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("counts") - F.col("n_tokens") * float(np.log10(model.train_tokens + model.kinds + 1))).alias("base_score"),
-        (F.col("pairs") - F.col("others") * float(np.log10(model.other_total))).alias("score"),
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learns, F.lit(False)).alias("learns"), "text")
+    blocks = written(rows.mapInArrow(_encoded, "block long, kind int, docs array<long>, learns binary, sizes binary, tokens binary, words binary"))
+    counted = _counted(blocks, parts)
+    sums = counted.where("sums is not null").agg(*[F.sum(F.col("sums")[i]) for i in range(DISCOUNTED + 4)]).first()
+    train_tokens, kinds, *seen = (x or 0 for x in sums)
+    scale = train_tokens + kinds + 1
+    begun = _begun(blocks, counted, discounts(seen), scale, parts)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (row, *answers) in groupby(_rows(batches), itemgetter("block")):
+            shares = _joined(answers, "answer", np.float64)
+            new_docs, new_words = (unpacked(row[c], np.int32) for c in ("new_docs", "new_words"))
+            sizes, known = (unpacked(row[c], np.int32).astype(np.int64) for c in ("sizes", "known"))
+            score = unpacked(row["score"], np.float64) + np.bincount(new_docs, shares[new_words], len(sizes))
+            columns = [row["docs"], sizes, known, np.full(len(sizes), train_tokens), unpacked(row["base"], np.float64), score]
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *map(pa.array, columns[1:])], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    parted = begun.where(F.col("kind") == BLOCK).drop("keys", "c0", "c1", "c2").unionByName(_backoff(begun, scale, parts), allowMissingColumns=True)
+    return _by_block(parted, parts).mapInArrow(finish, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

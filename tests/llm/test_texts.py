@@ -15,7 +15,7 @@ from microsurvey.llm.language import identified, learned_trees
 from microsurvey.llm.licences import KNOWN_LICENCES, scan_licences
 from microsurvey.llm.mixing import mixed_units, source_targets
 from microsurvey.llm.common import word_count
-from microsurvey.llm.ngram_scores import katz_table, scored
+from microsurvey.llm.ngram_scores import DISCOUNTED, LEFT, discounts, scored
 from microsurvey.llm.piece_tokenizer import PieceTokenizer
 from microsurvey.llm.substrings import without_repeats
 from pyspark.sql import functions as F
@@ -107,11 +107,38 @@ def test_scores_count_all_words(spark):
     assert scored(documents(spark, texts), F.lit(False)).where("n_known = 0").count() == len(texts)
 
 
-def test_backoff_rows_add_up_to_one():
-    pairs = np.random.default_rng(5).poisson(0.7, (60, 60))
-    pairs[3], pairs[4], pairs[5] = 0, 9, [50, *[0] * 59]
-    found = katz_table(pairs)
-    assert np.allclose(found.sum(1), 1) and (found > 0).all()
+def test_scores_equal_a_plain_katz_model(spark):
+    """Pair by pair with dictionaries; all followers of a word add up to 1."""
+    texts = made_up_texts(300) + odd_texts() + ["a b"] * 9
+    tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
+    learned = [t for i, t in enumerate(tokens) if i % 3]
+    words = Counter(w for t in learned for w in t)
+    pairs = Counter(p for t in learned for p in zip([None, *t], t))
+    scale = sum(words.values()) + len(words) + 1
+    seen = Counter(pairs.values())
+    rates = discounts([0, *(seen[r] for r in range(1, DISCOUNTED + 2))])
+    kept = {p: n * rates[n] if n <= DISCOUNTED else n - LEFT for p, n in pairs.items()}
+    followers = {}
+    for before, now in pairs:
+        followers.setdefault(before, set()).add(now)
+
+    def chance(before, now):
+        if before not in followers:
+            return (words[now] + 1) / scale
+        if (before, now) in pairs:
+            return kept[before, now] / words[before]
+        left = 1 - sum(kept[before, w] for w in followers[before]) / words[before]
+        return left * (words[now] + 1) / scale / (1 - sum(words[w] + 1 for w in followers[before]) / scale)
+
+    for before in [*list(words)[:20], "unknown"]:
+        assert sum(chance(before, w) for w in [*words, "unknown"]) == pytest.approx(1)
+    table = documents(spark, texts).repartition(4)
+    found = {r.doc_id: r.score for r in scored(table, F.col("doc_id") % 3 != 0).collect()}
+    assert len(found) == len(texts)
+    for i, t in enumerate(tokens):
+        assert found[i] == pytest.approx(sum(math.log10(chance(*p)) for p in zip([None, *t], t)))
+    assert scored(table.limit(0), F.lit(True)).count() == 0
+    assert scored(table.union(table), F.lit(True)).count() == 2 * len(texts)
 
 
 def test_licences_match_whole_texts_and_lines(spark):
