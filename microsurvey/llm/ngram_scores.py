@@ -12,7 +12,7 @@ The model is P(word | word before) over all words of the corpus, however rare:
 
 Counts of words and pairs lie in ranges of their hashes, one for each task, so
 no task and no worker holds the model. Documents are taken together in blocks of
-some million words. A block asks for each of its distinct words and pairs once:
+a million words. A block asks for each of its distinct words and pairs once:
 a word that stands in every document costs a task no more than one number a block.
 """
 
@@ -32,7 +32,7 @@ from microsurvey.llm.common import batch_texts, hashed_words, mixed, table, text
 from microsurvey.llm.exchange import deal, gathered, packed, partitions, unpacked
 
 #: Words that are looked up together.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 #: Counts up to this one have a Good-Turing discount; larger ones give up a
 #: hundredth of a count, so that every word leaves something for new followers.
 DISCOUNTED, LEFT = 5, 0.01
