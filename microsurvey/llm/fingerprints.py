@@ -83,17 +83,28 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([PrefixHashes(text.as_py()).fingerprint() for text in texts], pa.string())
 
 
-@F.arrow_udf(T.StructType([T.StructField("fingerprint", T.StringType()), T.StructField("other_fingerprint", T.StringType()), T.StructField("shared_prefix", T.LongType())]))
-def compared(texts: pa.Array, others: pa.Array) -> pa.Array:
-    """Fingerprints of two text columns, and the number of code points up to
-    the first difference, from one pass over each text."""
+@lru_cache(4)
+def _hashed(text: str) -> tuple[PrefixHashes, str]:
+    """Prefix hashes and fingerprint of a text; the last few are at hand, as
+    neighbouring rows often share texts."""
+    hashes = PrefixHashes(text)
+    return hashes, hashes.fingerprint()
+
+
+_COMPARED = {"fingerprint": pa.string(), "other_fingerprint": pa.string(), "next_fingerprint": pa.string(), "shared_prefix": pa.int64()}
+
+
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType() if kind == pa.int64() else T.StringType()) for name, kind in _COMPARED.items()]))
+def compared(texts: pa.Array, others: pa.Array, nexts: pa.Array) -> pa.Array:
+    """Fingerprints of a text, another one and the text of the next row, and
+    the number of code points up to the first difference of the first two.
+    In rows that stand in order each text is hashed once."""
     rows = []
-    for text, other in zip(texts, others, strict=True):
-        a, b = PrefixHashes(text.as_py()), PrefixHashes(other.as_py())
-        rows.append((a.fingerprint(), b.fingerprint(), a.common_extension(b)))
-    columns = list(zip(*rows, strict=True)) or [(), (), ()]
-    kinds = (pa.string(), pa.string(), pa.int64())
-    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["fingerprint", "other_fingerprint", "shared_prefix"])
+    for row in zip(texts, others, nexts, strict=True):
+        (a, one), (b, other), (_, after) = (_hashed(text.as_py() or "") for text in row)
+        rows.append((one, other, after, a.common_extension(b)))
+    columns = list(zip(*rows, strict=True)) or [()] * len(_COMPARED)
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, _COMPARED.values(), strict=True)], list(_COMPARED))
 
 
 def likeness_of(one: str, other: str) -> float:
