@@ -14,7 +14,8 @@ from microsurvey.llm.common import settled, table
 from microsurvey.llm.components import connected_components
 
 THRESHOLD = 0.95
-#: Neighbours that a list holds before it is enlarged.
+#: Neighbours that a list holds. Where all of them are links there may be more,
+#: which are then looked for outside the vector's own component.
 NEIGHBOURS = 10
 #: Orders in which the vectors meet those beside them, to start the graph.
 ORDERS = 10
@@ -58,14 +59,17 @@ def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _best(nodes: np.ndarray, units: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    """For each vector the most similar others, if above its bound."""
+def _best(rows: pa.Table, nodes: str, bounds: np.ndarray) -> pa.RecordBatch:
+    """For each vector the most similar ones of other components, if above its
+    bound."""
+    nodes, components = np.asarray(rows.column(nodes)), np.asarray(rows.column("component"))
+    units = unit_rows(rows.column("vector").combine_chunks())
     near = units @ units.T
-    near[nodes[:, None] == nodes] = -2
+    near[components[:, None] == components] = -2
     k = min(NEIGHBOURS, len(nodes) - 1)
     other = np.argpartition(-near, k - 1, axis=1)[:, :k]
     sims = (units[:, None, :] * units[other]).sum(2)  # the same for either order and in any company
-    good = (sims > bounds[:, None]) & (nodes[:, None] != nodes[other])
+    good = (sims > bounds[:, None]) & (components[:, None] != components[other])
     found = pa.StructArray.from_arrays([pa.array(sims[good]), pa.array(nodes[other][good])], ["sim", "other"])
     counts = good.sum(1)
     lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[counts > 0])), pa.int32()), found)
@@ -79,11 +83,11 @@ def _first_lists(vectors: DataFrame) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_rows(batch.column(1))
+            units = unit_rows(batch.column(2))
             for order in range(ORDERS):
                 planes = np.random.default_rng(order).standard_normal((62, units.shape[1] or 1))[:, : units.shape[1]]
                 codes = ((units @ planes.T) > 0) @ (1 << np.arange(61, -1, -1))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), order, np.int32)), pa.array(codes), *batch.columns], ["order", "code", "node", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), order, np.int32)), pa.array(codes), *batch.columns], ["order", "code", "node", "component", "vector"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -91,10 +95,10 @@ def _first_lists(vectors: DataFrame) -> DataFrame:
             both = pa.concat_tables([before, rows]).combine_chunks() if before and before.column(0)[0] == rows.column(0)[0] else rows
             before = rows
             if both.num_rows > 1:
-                yield _best(np.asarray(both.column("node")), unit_rows(both.column("vector").combine_chunks()), np.full(both.num_rows, -1.0))
+                yield _best(both, "node", np.full(both.num_rows, -1.0))
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    placed = vectors.select("node", "vector").mapInArrow(place, f"order int, code long, node long, vector {kind}")
+    placed = vectors.select("node", "component", "vector").mapInArrow(place, f"order int, code long, node long, component long, vector {kind}")
     return placed.repartitionByRange("order", "code").sortWithinPartitions("order", "code", "node").mapInArrow(meet, _LISTS)
 
 
@@ -104,20 +108,21 @@ def _merged(lists: DataFrame) -> DataFrame:
     return lists.groupBy("node").agg(F.slice(F.sort_array(every, asc=False), 1, NEIGHBOURS).alias("found"))
 
 
-def _descended(vectors: DataFrame, graph: DataFrame) -> DataFrame:
+def _descended(vectors: DataFrame, graph: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """The graph after one round: all that have a neighbour in common, or are
-    its neighbours, are compared where that neighbour is."""
-    pairs = graph.select("node", F.explode("found.other").alias("other"))
+    its neighbours, are compared where that neighbour is. ``paths`` has further
+    lists, which lead to places to meet but are not added to."""
+    pairs = (graph.union(paths) if paths else graph).select("node", F.explode("found.other").alias("other"))
     met = pairs.union(pairs.select("other", "node")).distinct()
     bound = F.when(F.size("found") == NEIGHBOURS, F.element_at("found", -1)["sim"]).otherwise(-1.0)
-    members = vectors.join(graph, "node", "left").select(F.col("node").alias("other"), "vector", F.coalesce(bound, F.lit(-1.0)).alias("bound"))
+    members = vectors.join(graph, "node", "left").select(F.col("node").alias("other"), "component", "vector", F.coalesce(bound, F.lit(-1.0)).alias("bound"))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, 1, TILE):
             if rows.num_rows > 1:
-                yield _best(np.asarray(rows.column("other")), unit_rows(rows.column("vector").combine_chunks()), np.asarray(rows.column("bound")))
+                yield _best(rows, "other", np.asarray(rows.column("bound")))
 
-    joined = met.join(members, "other").select("node", "other", "vector", "bound")
+    joined = met.join(members, "other").select("node", "other", "component", "vector", "bound")
     return _merged(graph.union(joined.repartition("node").sortWithinPartitions("node").mapInArrow(meet, _LISTS)))
 
 
@@ -143,6 +148,37 @@ def _recall(vectors: DataFrame, graph: DataFrame, threshold: float) -> float:
     return found / n if n else 1.0
 
 
+def _links(graph: DataFrame, threshold: float) -> DataFrame:
+    return graph.select("node", F.explode("found").alias("x")).where(F.col("x.sim") >= threshold).select("node", "x.other")
+
+
+def _joined(vectors: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+    """Components of all links, also of those that full lists have no room for.
+
+    A link that neither end lists has two ends whose lists are full of nearer
+    links. So these vectors alone get new lists, of neighbours outside their
+    component, until no list is full of links or all are in one component. No
+    list grows with the size of a dense group.
+    """
+    links, lists = settled(_links(graph, threshold)), graph
+    while True:
+        components = settled(connected_components(links, "node", "other"))
+        full = lists.where((F.size("found") == NEIGHBOURS) & (F.element_at("found", -1)["sim"] >= threshold)).select("node")
+        crowded = settled(full.join(components, "node"))
+        if crowded.select("component").distinct().limit(2).count() < 2:
+            return components
+        members = settled(crowded.join(vectors.select("node", "vector"), "node"))
+        lists, before = settled(_merged(_first_lists(members))), None
+        while (state := _extent(lists, threshold)) != before:
+            lists, before = settled(_descended(members, lists, graph)), state
+        links = settled(links.union(_links(lists, threshold)))
+
+
+def _extent(graph: DataFrame, threshold: float) -> tuple:
+    """Number of lists, and of links in them."""
+    return tuple(graph.agg(F.count("*"), F.sum(F.size(F.filter("found", lambda x: x["sim"] >= threshold)))).first())
+
+
 def _all_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """Rows (node, links): lists enlarged to the whole component, and counted
     instead of kept. Large components are compared tile by tile."""
@@ -172,8 +208,10 @@ def linked_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataF
     counts the others linked directly, ``component_id`` is the smallest vec_id
     that links lead to, and ``kept`` marks the row that has it. Equal vectors
     enter as one. A neighbour graph is started from sorted orders and refined
-    through neighbours of neighbours until an audit finds nearly all links;
-    then the lists of linked vectors are enlarged to all that links lead to.
+    through neighbours of neighbours until an audit finds nearly all links.
+    Vectors with more links than a list holds are compared with those outside
+    their component until nothing more joins; then all links within each
+    component are counted.
     Vectors that are null, empty or zero, or that hold null or non-finite
     numbers, link with nothing. Missing last components count as 0.
     """
@@ -181,14 +219,14 @@ def linked_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataF
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
-    classes = settled(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    classes = settled(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("component", F.col("node")))
     graph = settled(_merged(_first_lists(classes)))
     for _ in range(ROUNDS):
         graph = settled(_descended(classes, graph))
         if _recall(classes, graph, threshold) >= RECALL:
             break
-    near = graph.select("node", F.explode("found").alias("x")).where(F.col("x.sim") >= threshold).select("node", "x.other")
-    components = connected_components(near, "node", "other")
+    classes = classes.drop("component")
+    components = _joined(classes, graph, threshold)
     links = _all_links(classes, components, threshold)
     known = classes.join(components, "node", "left").join(links, "node", "left").select(
         "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")

@@ -62,6 +62,22 @@ def test_embedding_links_equal_all_pairs(spark):
     assert linked_vectors(table.limit(0)).count() == 0
 
 
+def test_dense_groups_join_through_their_weaker_links(spark):
+    """No link between the groups is among the ten nearest of either end."""
+    draw = np.random.default_rng(5)
+    across = np.eye(32)[0] + np.array([[0.2], [-0.2]]) * np.eye(32)[1]
+    groups = np.repeat(across, 12, axis=0) + 0.004 * draw.standard_normal((24, 32))
+    rows = [*groups, *draw.standard_normal((400, 32))]
+    units = np.stack(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = units @ units.T
+    np.fill_diagonal(near, -1)
+    assert 0.9 < near[:12, 12:24].min() < near[:12, 12:24].max() < near[:12, :12][~np.eye(12, dtype=bool)].min()
+    threshold = float(near[:12, 12:24].min()) - 1e-6
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(table, threshold).collect()}
+    assert found == {i: (23, 0) if i < 24 else (0, i) for i in range(len(rows))}
+
+
 def test_aliases_take_over_decisions(spark):
     rules = spark.createDataFrame([("bad.org", "/", "block"), ("fine.bad.org", "/a", "allow")], "host string, path string, verdict string")
     urls = ["http://x.bad.org/", "http://notbad.org/", "http://FINE.bad.org/a?q", "http://alias/1", "http://alias/2", "http://both/", "no url", "", None]
