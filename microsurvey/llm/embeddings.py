@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.llm.common import settled, table
@@ -17,13 +19,14 @@ THRESHOLD = 0.95
 #: Neighbours that a list holds. Where all of them are links there may be more,
 #: which are then looked for outside the vector's own component.
 NEIGHBOURS = 10
-#: Orders in which the vectors meet those beside them, to start the graph.
+#: Least number of orders in which the vectors meet those beside them, to start
+#: the graph; larger tables take more.
 ORDERS = 10
 #: Vectors that are compared with each other at a time.
 LEAF, TILE = 256, 1024
-#: Vectors compared with all others to audit the graph, the share of links that
-#: it must have, and the rounds after which it is taken as it is.
-AUDITED, RECALL, ROUNDS = 256, 0.995, 4
+#: Links that are planted to audit the graph, the share of them that it must
+#: find, and the rounds after which a graph that falls short is reported.
+AUDITED, RECALL, ROUNDS = 256, 0.995, 10
 _LISTS = "node long, found array<struct<sim:double,other:long>>"
 
 
@@ -76,7 +79,16 @@ def _best(rows: pa.Table, nodes: str, bounds: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(nodes[counts > 0]), lists], ["node", "found"])
 
 
-def _first_lists(vectors: DataFrame) -> DataFrame:
+def orders_for(size: int, threshold: float) -> int:
+    """Orders after which all but ``1 - RECALL`` of the pairs at the threshold
+    have met in a stretch, if the vectors lie evenly: a pair meets if it is on
+    the same side of as many planes as cut the table down to a stretch."""
+    same_side = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    meets = same_side ** math.log2(max(2.0, size / (LEAF / 2)))
+    return ORDERS if meets > RECALL else max(ORDERS, math.ceil(math.log(1 - RECALL) / math.log1p(-meets)))
+
+
+def _first_lists(vectors: DataFrame, orders: range) -> DataFrame:
     """Neighbours within short stretches of sorted orders. Each order sorts by
     the sides of random planes that a vector lies on, so similar vectors mostly
     stand close, and no stretch is longer however dense the vectors lie."""
@@ -84,7 +96,7 @@ def _first_lists(vectors: DataFrame) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_rows(batch.column(2))
-            for order in range(ORDERS):
+            for order in orders:
                 planes = np.random.default_rng(order).standard_normal((62, units.shape[1] or 1))[:, : units.shape[1]]
                 codes = ((units @ planes.T) > 0) @ (1 << np.arange(61, -1, -1))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), order, np.int32)), pa.array(codes), *batch.columns], ["order", "code", "node", "component", "vector"])
@@ -126,33 +138,61 @@ def _descended(vectors: DataFrame, graph: DataFrame, paths: DataFrame | None = N
     return _merged(graph.union(joined.repartition("node").sortWithinPartitions("node").mapInArrow(meet, _LISTS)))
 
 
-def _recall(vectors: DataFrame, graph: DataFrame, threshold: float) -> float:
-    """Share of the true links of some vectors that the graph has, counting at
-    most a full list for each."""
+def _planted(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Rows (node, component, vector, source): for some of the vectors another
+    one, just similar enough for a link. So there are links to audit however
+    rare they are in the table. Their nodes are below all others."""
     sample = vectors.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").toArrow().combine_chunks()
-    if not sample.num_rows:
-        return 1.0
-    nodes, units = np.asarray(sample.column("node")), unit_rows(sample.column("vector").combine_chunks())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            others = unit_rows(batch.column(1))
-            width = min(others.shape[1], units.shape[1])
-            a, b = np.nonzero((units[:, :width] @ others[:, :width].T >= threshold) & (nodes[:, None] != np.asarray(batch.column(0))))
-            found, n = np.unique(nodes[a], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["node", "n"])
-
-    true = vectors.select("node", "vector").mapInArrow(count, "node long, n long").groupBy("node").agg(F.least(F.sum("n"), F.lit(NEIGHBOURS)).alias("n"))
-    has = F.size(F.filter("found", lambda x: x["sim"] >= threshold))
-    n, found = true.join(graph, "node", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce(has, F.lit(0))))).first()
-    return found / n if n else 1.0
-
-
-def _links(graph: DataFrame, threshold: float) -> DataFrame:
-    return graph.select("node", F.explode("found").alias("x")).where(F.col("x.sim") >= threshold).select("node", "x.other")
-
-
-def _joined(vectors: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+    rows = []
+    if sample.num_rows:
+        units, lowest = unit_rows(sample.column("vector").combine_chunks()), vectors.agg(F.min("node")).first()[0]
+        aside = np.random.default_rng(0).standard_normal(units.shape)
+        aside -= (aside * units).sum(1, keepdims=True) * units
+        aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-9)
+        cosine = threshold + (1 - threshold) / 1000
+        partners = cosine * units + math.sqrt(max(0.0, 1 - cosine * cosine)) * aside
+        rows = [(lowest - 1 - i, lowest - 1 - i, v, n) for i, (v, n) in enumerate(zip(partners.tolist(), sample.column("node").to_pylist(), strict=True))]
+    made = vectors.sparkSession.createDataFrame(rows, "node long, component long, vector array<double>, source long")
+    return made.withColumn("vector", F.col("vector").cast(vectors.schema["vector"].dataType))
+
+
+def _full(threshold: float) -> Column:
+    """Whether a list has room for no further link."""
+    return (F.size("found") == NEIGHBOURS) & (F.element_at("found", -1)["sim"] >= threshold)
+
+
+def _graph(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The neighbour graph, and the planted vectors that are in it too. Rounds
+    go on until one adds no link and the planted links are found; while they
+    are not, each round starts from further orders."""
+    planted = settled(_planted(vectors, threshold))
+    every = settled(vectors.select("node", "component", "vector").union(planted.drop("source")))
+    orders = orders_for(every.count(), threshold)
+    graph = settled(_merged(_first_lists(every, range(orders))))
+    before, rounds = _extent(graph, planted, threshold), 0
+    while True:
+        graph, rounds = settled(_descended(every, graph)), rounds + 1
+        has = F.exists("found", lambda x: x["other"] == F.col("source")) | _full(threshold)
+        recall = planted.join(graph, "node", "left").agg(F.avg(F.coalesce(has, F.lit(False)).cast("int"))).first()[0]
+        short, state = recall is not None and recall < RECALL, _extent(graph, planted, threshold)
+        if short and rounds >= ROUNDS:
+            warnings.warn(f"the neighbour graph finds {recall:.1%} of the links at the threshold", RuntimeWarning, stacklevel=3)
+            return graph, planted
+        if not short and state == before:
+            return graph, planted
+        if short:
+            graph = settled(_merged(graph.union(_first_lists(every, range(rounds * orders, (rounds + 1) * orders)))))
+        before = state
+
+
+def _links(graph: DataFrame, planted: DataFrame, threshold: float) -> DataFrame:
+    """Rows (node, other) for the links in the lists, without planted ones."""
+    links = graph.select("node", F.explode("found").alias("x")).where(F.col("x.sim") >= threshold).select("node", "x.other")
+    made = F.broadcast(planted.select(F.col("node").alias("made")))
+    return links.join(made, F.col("node") == F.col("made"), "left_anti").join(made, F.col("other") == F.col("made"), "left_anti")
+
+
+def _joined(vectors: DataFrame, graph: DataFrame, planted: DataFrame, threshold: float) -> DataFrame:
     """Components of all links, also of those that full lists have no room for.
 
     A link that neither end lists has two ends whose lists are full of nearer
@@ -160,23 +200,23 @@ def _joined(vectors: DataFrame, graph: DataFrame, threshold: float) -> DataFrame
     component, until no list is full of links or all are in one component. No
     list grows with the size of a dense group.
     """
-    links, lists = settled(_links(graph, threshold)), graph
+    links, lists = settled(_links(graph, planted, threshold)), graph
     while True:
         components = settled(connected_components(links, "node", "other"))
-        full = lists.where((F.size("found") == NEIGHBOURS) & (F.element_at("found", -1)["sim"] >= threshold)).select("node")
-        crowded = settled(full.join(components, "node"))
+        full = lists.where(_full(threshold)).select("node").join(F.broadcast(planted.select("node")), "node", "left_anti")
+        crowded = settled(full.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
         if crowded.select("component").distinct().limit(2).count() < 2:
             return components
         members = settled(crowded.join(vectors.select("node", "vector"), "node"))
-        lists, before = settled(_merged(_first_lists(members))), None
-        while (state := _extent(lists, threshold)) != before:
+        lists, before = settled(_merged(_first_lists(members, range(orders_for(members.count(), threshold))))), None
+        while (state := _extent(lists, planted, threshold)) != before:
             lists, before = settled(_descended(members, lists, graph)), state
-        links = settled(links.union(_links(lists, threshold)))
+        links = settled(links.union(_links(lists, planted, threshold)))
 
 
-def _extent(graph: DataFrame, threshold: float) -> tuple:
+def _extent(graph: DataFrame, planted: DataFrame, threshold: float) -> tuple[int, int]:
     """Number of lists, and of links in them."""
-    return tuple(graph.agg(F.count("*"), F.sum(F.size(F.filter("found", lambda x: x["sim"] >= threshold)))).first())
+    return graph.count(), _links(graph, planted, threshold).count()
 
 
 def _all_links(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
@@ -208,7 +248,9 @@ def linked_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataF
     counts the others linked directly, ``component_id`` is the smallest vec_id
     that links lead to, and ``kept`` marks the row that has it. Equal vectors
     enter as one. A neighbour graph is started from sorted orders and refined
-    through neighbours of neighbours until an audit finds nearly all links.
+    through neighbours of neighbours until no round adds a link and nearly all
+    links that were planted for an audit are found; if they never are, a warning
+    gives their share.
     Vectors with more links than a list holds are compared with those outside
     their component until nothing more joins; then all links within each
     component are counted.
@@ -220,13 +262,9 @@ def linked_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataF
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
     classes = settled(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("component", F.col("node")))
-    graph = settled(_merged(_first_lists(classes)))
-    for _ in range(ROUNDS):
-        graph = settled(_descended(classes, graph))
-        if _recall(classes, graph, threshold) >= RECALL:
-            break
+    graph, planted = _graph(classes, threshold)
     classes = classes.drop("component")
-    components = _joined(classes, graph, threshold)
+    components = _joined(classes, graph, planted, threshold)
     links = _all_links(classes, components, threshold)
     known = classes.join(components, "node", "left").join(links, "node", "left").select(
         "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")

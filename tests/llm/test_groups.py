@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import warnings
 from itertools import combinations
 
 import numpy as np
 from helpers import documents, made_up_texts, odd_texts
+from microsurvey.llm import embeddings
 from microsurvey.llm.components import connected_components
-from microsurvey.llm.embeddings import linked_vectors
+from microsurvey.llm.embeddings import linked_vectors, orders_for
 from microsurvey.llm.simhash import bit_planes, simhash_groups, simhash_of, within_radius
 from microsurvey.llm.url_filter import judge_urls
 
@@ -78,6 +80,21 @@ def test_dense_groups_join_through_their_weaker_links(spark):
     assert found == {i: (23, 0) if i < 24 else (0, i) for i in range(len(rows))}
 
 
+def test_rare_links_are_searched_until_planted_ones_are_found(spark, monkeypatch):
+    """One order leaves most links out, and the only one in the table is not
+    enough to notice."""
+    assert [orders_for(n, 0.95) for n in (100, 10**6, 10**8)] == sorted({orders_for(n, 0.95) for n in (100, 10**6, 10**8)})
+    monkeypatch.setattr(embeddings, "orders_for", lambda size, threshold: 1)
+    monkeypatch.setattr(embeddings, "LEAF", 8)
+    rows = np.random.default_rng(8).standard_normal((3000, 24))
+    rows[2999] = rows[0] + 0.2 * rows[1]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", RuntimeWarning)
+        linked = linked_vectors(table)
+    assert [(r.vec_id, r.component_id) for r in linked.where("n_links > 0").orderBy("vec_id").collect()] == [(0, 0), (2999, 0)]
+
+
 def test_aliases_take_over_decisions(spark):
     rules = spark.createDataFrame([("bad.org", "/", "block"), ("fine.bad.org", "/a", "allow")], "host string, path string, verdict string")
     urls = ["http://x.bad.org/", "http://notbad.org/", "http://FINE.bad.org/a?q", "http://alias/1", "http://alias/2", "http://both/", "no url", "", None]
