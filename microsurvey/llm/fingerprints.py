@@ -67,10 +67,13 @@ class PrefixHashes:
 
     def fingerprint(self) -> str:
         """Hash of the whole text, then the smallest hashes of its spans, in
-        order. Spans start at words, or at any character of scripts without
-        spaces between words; the last ones are cut off by the end."""
+        order. Spans start at words, and at any character of East Asian scripts
+        and of runs longer than a span, so that each character is in one; the
+        last ones are cut off by the end."""
         n, codes = len(self), self.codes
-        starts = np.flatnonzero(np.concatenate(([True], (codes[:-1] <= 32) | (codes[1:] >= 0x2E80)))[:n] & (codes > 32))
+        runs = np.diff(np.flatnonzero(np.concatenate(([True], codes <= 32, [True]))))  # each with the space after it
+        inside = np.repeat(runs > SPAN + 1, runs)[:n]
+        starts = np.flatnonzero((np.concatenate(([True], (codes[:-1] <= 32) | (codes[1:] >= 0x2E80)))[:n] | inside) & (codes > 32))
         spans = np.unique(mixed(self.spans(starts, np.minimum(starts + SPAN, n))) >> _HALF)[:KEPT]
         whole = mixed(self.spans(np.array([0]), np.array([n])) ^ np.uint64(n))
         return whole.astype(">u8").tobytes().hex() + spans.astype(">u4").tobytes().hex()

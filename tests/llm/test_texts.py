@@ -141,6 +141,13 @@ def test_scores_equal_a_plain_katz_model(spark):
     assert scored(table.union(table), F.lit(True)).count() == 2 * len(texts)
 
 
+def test_fingerprints_cover_texts_without_spaces():
+    draw = random.Random(4)
+    text, other = ("".join(draw.choices("กขคงจฉชซฌญ", k=4000)) for _ in range(2))
+    one, edited, next_one = (PrefixHashes(t).fingerprint() for t in (text, text[:3000] + other[:1000], text[:32] + other))
+    assert 0.3 < likeness_of(one, edited) < 0.9 and likeness_of(one, next_one) < 0.1
+
+
 def test_licences_match_whole_texts_and_lines(spark):
     mit = next(text for name, text in KNOWN_LICENCES if name == "MIT" and len(text) > 500)
     texts = [f"Copyright (c) 2019 Someone\n\n{mit.upper()}", "words\nReleased under the MIT Licence\nmore", mit[:-40], *odd_texts()]
