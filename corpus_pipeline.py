@@ -30,26 +30,45 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near
-    duplicates, once if its row is repeated."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    duplicates, once if its row is repeated. Different texts that share a
+    doc_id, or have none, are documents of their own; null comes last."""
+    none = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", none).alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("__key", key)
+    first = simhash_groups(keyed.select(F.col("__key").alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias("__key"))
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a doc_id of their own each, and the given one as
+    ``__given_id``. Only documents without an id or with a shared one get a new
+    one, above all others."""
+    given = docs.withColumn("__given_id", F.col("doc_id"))
+    shared = docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select(F.col("doc_id").alias("__shared"))
+    if shared.isEmpty():
+        return given
+    top = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    marked = given.join(shared, F.col("doc_id").eqNullSafe(F.col("__shared")), "left_semi")
+    others = given.join(shared, F.col("doc_id").eqNullSafe(F.col("__shared")), "left_anti")
+    return written(others.union(marked.withColumn("doc_id", F.monotonically_increasing_id() + F.lit(max(top, 0) + 1))))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus, and drop documents of
     which nothing is left. Texts that lose nothing keep their white space."""
-    cut = without_repeats(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
+    cut = without_repeats(_numbered(docs), carry=["__given_id", *(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))])
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    left = cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
+    left = cut.where("n_removed = 0 or n_removed < n_words").withColumn("text", text).withColumn("doc_id", F.col("__given_id"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take the documents of each source as often as its target weight asks
     for; what is taken twice has two rows."""
-    units = mixed_units(docs, word_count(F.col("text"))).where("copies > 0")
+    rows = _numbered(docs)
+    units = mixed_units(rows, word_count(F.col("text"))).where("copies > 0")
     taken = units.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("__copy"))
-    return docs.join(taken, "doc_id").select(docs.columns)
+    return rows.join(taken, "doc_id").withColumn("doc_id", F.col("__given_id")).select(docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,14 @@ def test_stages_keep_columns_and_take_effect(spark):
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert len(tokens) == sum(ids.values()) and all(r.decodes_to_text for r in tokens)
     assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), "").count() == 0
+
+
+def test_documents_with_shared_or_missing_ids_stay(spark):
+    texts = made_up_texts(12)
+    rows = [(None if i < 4 else 7 if i < 8 else i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:6], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.without_repeated_passages):
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+        assert sorted(docs.collect(), key=lambda r: r.text) == sorted(rows, key=lambda r: r[1])
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
+    assert set(mixed) == {r[:2] for r in rows} and max(mixed.values()) <= 2
