@@ -17,6 +17,8 @@ CRAWL_RULES = [
 ]
 _CANONICAL = r"(?i)<link\s[^>]*rel=[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?i)<meta\s[^>]*http-equiv=[\"']?refresh\b[^>]*>"
+_BASE = r"(?i)<base\s[^>]*?href=[\"']?([^\"'\s>]+)"
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
 def url_host(url: Column) -> Column:
@@ -31,15 +33,43 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """``target`` as an absolute url, as a browser reads it on ``page``: other
+    hosts, absolute paths, paths from the page's folder (with ``.`` and ``..``),
+    queries and fragments."""
+    origin = F.regexp_extract(page, r"(?s)^[^/?#]*://[^/?#]*", 0)
+    named, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    folder = F.regexp_extract(url_path(page), r"(?s)^.*/", 0)
+    path = F.when(named.startswith("/"), named).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), named))
+    query = F.when(rest.startswith("?"), "").otherwise(F.regexp_extract(page, r"(?s)^[^?#]*(\?[^#]*)", 1))
+    return (
+        F.when(target.rlike(_SCHEME), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(origin, "^[^:]*:", 0), target))
+        .when(named == "", F.concat(origin, url_path(page), query, rest))
+        .otherwise(F.concat(origin, F.when(path.contains("/."), _without_dots(path)).otherwise(path), rest))
+    )
+
+
+def _without_dots(path: Column) -> Column:
+    """The path that is left when each ``..`` has taken back a folder."""
+    step = lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    )
+    kept = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    return F.concat(kept, F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Rows (url, target) for each absolute canonical link and meta refresh
-    in the ``html`` of a page."""
+    """Rows (url, target) for each canonical link and meta refresh in the
+    ``html`` of a page; relative ones start from the page or its base element."""
     html = F.col("html")
     canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), r"(?i)href=[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), r"(?i)url=[\"']?([^\"'\s>]+)", 1)
     hinted = html.contains("canonical") | F.lower(html).contains("http-equiv")
-    links = pages.where(F.col("url").isNotNull() & hinted).select("url", F.explode(F.array(canonical, refresh)).alias("target"))
-    return links.where(F.col("target").contains("://"))
+    links = pages.where(F.col("url").isNotNull() & hinted).select("url", F.regexp_extract(html, _BASE, 1).alias("base"), F.explode(F.array(canonical, refresh)).alias("target"))
+    start = F.when(F.col("base") == "", F.col("url")).otherwise(resolved(F.col("base"), F.col("url")))
+    found = links.where("target != ''").select("url", "target", start.alias("start")).select("url", resolved(F.col("target"), F.col("start")).alias("target"))
+    return found.where(F.col("target").rlike(f"{_SCHEME}//"))
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from microsurvey.llm import embeddings
 from microsurvey.llm.components import connected_components
 from microsurvey.llm.embeddings import linked_vectors, orders_for
 from microsurvey.llm.simhash import bit_planes, simhash_groups, simhash_of, within_radius
-from microsurvey.llm.url_filter import judge_urls
+from microsurvey.llm.url_filter import judge_urls, page_links
 
 
 def smallest_reachable(nodes, edges):
@@ -95,6 +95,18 @@ def test_rare_links_are_searched_until_planted_ones_are_found(spark, monkeypatch
     assert [(r.vec_id, r.component_id) for r in linked.where("n_links > 0").orderBy("vec_id").collect()] == [(0, 0), (2999, 0)]
 
 
+def test_relative_links_start_from_their_page(spark):
+    page = "http://example.com/a/b?q=1"
+    targets = {
+        "/de/x": "http://example.com/de/x", "//host/x": "http://host/x", "c": "http://example.com/a/c", "../../de/./y?z": "http://example.com/de/y?z",
+        "?r": "http://example.com/a/b?r", "/in?to=http://x/": "http://example.com/in?to=http://x/", "https://other/": "https://other/", "mailto:a": None,
+    }
+    rows = [(f"{page}&{i}", f'<link rel="canonical" href="{t}">') for i, t in enumerate(targets)]
+    rows += [("http://bare", '<meta http-equiv="refresh" content="0;url=/de/x">'), ("http://h/", '<base href="/d/"><link rel=canonical href="x">'), ("no url", rows[0][1])]
+    found = {r.url: r.target for r in page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert [found.get(url) for url, _ in rows] == [*targets.values(), "http://bare/de/x", "http://h/d/x", None]
+
+
 def test_aliases_take_over_decisions(spark):
     rules = spark.createDataFrame([("bad.org", "/", "block"), ("fine.bad.org", "/a", "allow")], "host string, path string, verdict string")
     urls = ["http://x.bad.org/", "http://notbad.org/", "http://FINE.bad.org/a?q", "http://alias/1", "http://alias/2", "http://both/", "no url", "", None]
