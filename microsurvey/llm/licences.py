@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,24 @@ EQUIVALENT_SPELLINGS = [
     ("https://", "http://"),
 ]
 
+#: The end of the terms in licences that go on with advice on how to use them.
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _whole_texts() -> list[tuple[str, str]]:
+    """The texts in ``licence_texts``, also without what follows their terms.
+    File names are licence identifiers; a lower-case suffix names a variant."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").removesuffix(".regents"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_TERMS_END)
+        found += [(name, text), *([(name, terms), (name, terms + end)] if end else [])]
+    return found
+
+
 #: Known licence texts and notices: (licence identifier, text).
 KNOWN_LICENCES = [
+    *_whole_texts(),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -56,12 +73,28 @@ SOFTWARE.""",
 ]
 
 
+#: Lines that differ between copies of a licence: who holds the copyright, and
+#: the marks of list items.
+_COPYRIGHT = r"(?m)^[ \t]*(?:(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|yyyy|<year>)[^\n]*|all rights reserved\.?[ \t]*)$"
+_ITEM = r"(?m)^[ \t]*(?:\d\.|\*|-)[ \t]+"
+#: The title above a licence text, with its version and address.
+_TITLE = (
+    r"\A\s*(?:the )?\"?(?:mit|isc|zlib|apache|artistic|mozilla public|gnu (?:lesser |library )?general public|gnu free documentation"
+    r"|(?:new |revised |modified |simplified )?bsd(?:[ -][23][ -]clause)?(?: \"[^\"\n]*\"(?: or \"[^\"\n]*\")?)?|[23]-clause bsd) licen[cs]e\"?"
+    r"(?: \([^)\n]*\))?,?(?: v(?:ersion )?[\d.]+)?[ \t]*\n(?:\s*version [\d.]+[^\n]*\n)?(?:\s*[=-]+[ \t]*\n)?(?:\s*https?://\S+[ \t]*\n)?"
+)
+_NAMES = r"neither the names? of [^.;]{1,200}? nor the names of"
+
+
 def canonical_text(text: Column) -> Column:
-    """The text in lower case without copyright lines and punctuation, with
-    one spelling for equivalent ones and single spaces."""
-    lower = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$", " ")
+    """The text in lower case without title, copyright lines, marks of list
+    items and punctuation, with one spelling for equivalent ones and single
+    spaces."""
+    lower = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT, " "), _TITLE, " ")
+    lower = F.regexp_replace(lower, _ITEM, " ")
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT_SPELLINGS, lower)
-    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, _NAMES, "neither the name of the copyright owner nor the names of")
 
 
 def canonical_digest(text: Column) -> Column:

@@ -141,6 +141,26 @@ def test_scores_equal_a_plain_katz_model(spark):
     assert scored(table.union(table), F.lit(True)).count() == 2 * len(texts)
 
 
+def test_common_licences_match_with_and_without_title(spark):
+    known = dict(reversed(KNOWN_LICENCES))  # the first text of each name
+    mit = next(text for name, text in KNOWN_LICENCES if name == "MIT" and len(text) > 500)
+    bsd = next(text for _, text in KNOWN_LICENCES if "the copyright holder nor" in text).replace("* ", "1. ").replace("the copyright holder nor", "Some Company nor")
+    apache = known["Apache-2.0"]
+    texts = {
+        "MIT License\n\nCopyright (c) 2020 Someone\n\n" + mit: "MIT",
+        "The MIT License (MIT)\n\n" + mit: "MIT",
+        "BSD 3-Clause License\n\nCopyright (c) 2020, Some Company\nAll rights reserved.\n\n" + bsd: "BSD-3-Clause",
+        apache: "Apache-2.0",
+        apache[apache.index("TERMS AND CONDITIONS") :]: "Apache-2.0",
+        apache[: apache.index("APPENDIX")]: "Apache-2.0",
+        **{known[name]: name for name in ("BSD-2-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0")},
+        "MIT License\n\nand other words": None,
+    }
+    table = spark.createDataFrame(KNOWN_LICENCES, "license string, text string")
+    found = {r.doc_id: r.license for r in scan_licences(documents(spark, list(texts)), table).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_fingerprints_cover_texts_without_spaces():
     draw = random.Random(4)
     text, other = ("".join(draw.choices("กขคงจฉชซฌญ", k=4000)) for _ in range(2))
