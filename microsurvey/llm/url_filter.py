@@ -18,6 +18,8 @@ CRAWL_RULES = [
 _CANONICAL = r"(?i)<link\s[^>]*rel=[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?i)<meta\s[^>]*http-equiv=[\"']?refresh\b[^>]*>"
 _BASE = r"(?i)<base\s[^>]*?href=[\"']?([^\"'\s>]+)"
+#: Character references that occur in links, with the ampersand last.
+_REFERENCES = [(r"(?i)&(quot|#34|#x22);?", '"'), (r"(?i)&(apos|#39|#x27);", "'"), (r"(?i)&(#47|#x2f);", "/"), (r"(?i)&(amp|#38|#x26);", "&")]
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
@@ -59,14 +61,21 @@ def _without_dots(path: Column) -> Column:
     return F.concat(kept, F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
 
 
+def _plain(link: Column) -> Column:
+    """A link without the character references of its page."""
+    for reference, character in _REFERENCES:
+        link = F.regexp_replace(link, reference, character)
+    return link
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Rows (url, target) for each canonical link and meta refresh in the
     ``html`` of a page; relative ones start from the page or its base element."""
     html = F.col("html")
     canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), r"(?i)href=[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), r"(?i)url=[\"']?([^\"'\s>]+)", 1)
-    hinted = html.contains("canonical") | F.lower(html).contains("http-equiv")
-    links = pages.where(F.col("url").isNotNull() & hinted).select("url", F.regexp_extract(html, _BASE, 1).alias("base"), F.explode(F.array(canonical, refresh)).alias("target"))
+    hinted = F.lower(html).contains("canonical") | F.lower(html).contains("http-equiv")
+    links = pages.where(F.col("url").isNotNull() & hinted).select("url", _plain(F.regexp_extract(html, _BASE, 1)).alias("base"), F.explode(F.array(_plain(canonical), _plain(refresh))).alias("target"))
     start = F.when(F.col("base") == "", F.col("url")).otherwise(resolved(F.col("base"), F.col("url")))
     found = links.where("target != ''").select("url", "target", start.alias("start")).select("url", resolved(F.col("target"), F.col("start")).alias("target"))
     return found.where(F.col("target").rlike(f"{_SCHEME}//"))

@@ -107,6 +107,12 @@ def test_relative_links_start_from_their_page(spark):
     assert [found.get(url) for url, _ in rows] == [*targets.values(), "http://bare/de/x", "http://h/d/x", None]
 
 
+def test_links_are_read_whatever_their_case_and_references(spark):
+    rows = [("http://a/", '<LINK REL="CANONICAL" HREF="http://b/?x=1&amp;y=2">'), ("http://c/", "<META HTTP-EQUIV=Refresh CONTENT='0;URL=http:&#x2F;&#47;d/'>")]
+    found = {r.url: r.target for r in page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found == {"http://a/": "http://b/?x=1&y=2", "http://c/": "http://d/"}
+
+
 def test_aliases_take_over_decisions(spark):
     rules = spark.createDataFrame([("bad.org", "/", "block"), ("fine.bad.org", "/a", "allow")], "host string, path string, verdict string")
     urls = ["http://x.bad.org/", "http://notbad.org/", "http://FINE.bad.org/a?q", "http://alias/1", "http://alias/2", "http://both/", "no url", "", None]

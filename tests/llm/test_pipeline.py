@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from helpers import made_up_texts, odd_texts
+from helpers import documents, made_up_texts, odd_texts
 
 import corpus_pipeline
 
@@ -21,7 +21,8 @@ def test_stages_keep_columns_and_take_effect(spark):
     ids = Counter(r.doc_id for r in docs.collect())
     assert 30 not in ids and max(ids.values()) <= 2
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
-    assert len(tokens) == sum(ids.values()) and all(r.decodes_to_text for r in tokens)
+    assert len(tokens) == sum(ids.values())
+    assert all(r.decodes_to_text == ("▁" not in texts[r.doc_id]) for r in tokens)  # the model's sign for a space
     assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), "").count() == 0
 
 
@@ -34,3 +35,9 @@ def test_documents_with_shared_or_missing_ids_stay(spark):
         assert sorted(docs.collect(), key=lambda r: r.text) == sorted(rows, key=lambda r: r[1])
     mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
     assert set(mixed) == {r[:2] for r in rows} and max(mixed.values()) <= 2
+
+
+def test_languages_are_predicted_once_a_row(spark):
+    docs = documents(spark, made_up_texts(20), lang=["en"] * 20)
+    kept = corpus_pipeline.in_known_language(spark, docs, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -93,6 +93,23 @@ def test_mix_meets_its_targets(spark):
     assert mixed_units(table.limit(0), word_count(F.col("text"))).count() == 0
 
 
+def test_few_documents_of_very_different_sizes_meet_their_target(spark):
+    sizes = [2900, 900, 333, 210, 98, 55, 21, 13, 8, 3]
+    texts = [" ".join(["w"] * n) for n in sizes * 2]
+    table = documents(spark, texts, source=["a"] * 10 + ["b"] * 10)
+    taken, target = Counter(), {}
+    for r in mixed_units(table, word_count(F.col("text"))).collect():
+        taken[r.source] += r.copies * r.size
+        target[r.source] = r.target
+    assert all(abs(taken[s] - t) <= 10 for s, t in target.items())
+
+
+def test_mix_takes_documents_without_an_id(spark):
+    rows = [(None, "a", "x y z"), (None, "a", "x"), (2**53 + 1, None, "b c")]
+    mix = mixed_units(spark.createDataFrame(rows, "doc_id long, source string, text string"), word_count(F.col("text"))).collect()
+    assert sorted((r.doc_id or 0, r.size) for r in mix) == [(0, 1), (0, 3), (2**53 + 1, 2)]
+
+
 def test_scores_count_all_words(spark):
     texts = made_up_texts(80) + odd_texts()
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
