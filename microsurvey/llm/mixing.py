@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from microsurvey.llm.common import settled, table, word_count
 
 #: Units that one task balances at a time.
 BLOCK_UNITS = 2048
+#: Open units among which the last choice is made, trying all of them together.
+LANDING_UNITS = 14
 #: Weights of the sources in order of name, repeating.
 WEIGHTS = (5, 2, 1)
 #: Size of the mix, and of the most that it takes of a source, in times of what there is.
@@ -43,34 +46,68 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 def balanced(units: list[tuple[float, float]], seed: int, land: bool) -> list[float]:
     """Move probabilities to 0 or 1, keeping their sum and the expected size.
 
-    ``units`` has (probability, size). Of any three open units, one direction
-    changes neither total; going along it either way until a probability is 0
-    or 1 settles a unit, and the way is drawn so that each probability is kept
-    on average. At most two units stay open, or if ``land``, end at the choice
-    with the size nearest to the expected one.
+    ``units`` has (probability, size), the largest first. Of any three open
+    units, one direction changes neither total; going along it either way until
+    a probability is 0 or 1 settles a unit, and the way is drawn so that each
+    probability is kept on average. At most two units stay open.
+
+    If ``land``, none does: units too large for the others to make up for are
+    settled first, then all but a few of every size, and these end at the
+    choice with the size nearest to the expected one.
     """
     draw = random.Random(seed)
-    chances, sizes = [p for p, _ in units], [s for _, s in units]
+    chances, sizes = np.array([p for p, _ in units], float), np.array([s for _, s in units], float)
     is_open = lambda i: _SURE < chances[i] < 1 - _SURE
+    some = [i for i in range(len(units)) if is_open(i)]
+    if not land:
+        _fly(chances, sizes, some, draw)
+        return [float(p) if is_open(i) else float(round(p)) for i, p in enumerate(chances)]
+    while len(some) > LANDING_UNITS and sizes[some[0]] * LANDING_UNITS > sizes[some[1:]].sum():
+        _settle_first(chances, sizes, some, draw)
+        some = [i for i in some if is_open(i)]
+    expected = float(chances[some] @ sizes[some])
+    apart = set(np.linspace(0, len(some) - 1, LANDING_UNITS).astype(int).tolist()) if len(some) > LANDING_UNITS else set(range(len(some)))
+    last = [i for k, i in enumerate(some) if k in apart]
+    _fly(chances, sizes, [i for k, i in enumerate(some) if k not in apart], draw)
+    last += [i for i in some if is_open(i) and i not in last]
+    if last:
+        expected -= float(sum(sizes[i] for i in set(some) - set(last) if chances[i] > 0.5))
+        choices = np.arange(1 << len(last))[:, None] >> np.arange(len(last)) & 1
+        off = np.abs(choices @ sizes[last] - expected)
+        near = np.flatnonzero(off <= off.min() + _SURE)
+        chances[last] = choices[near[np.abs(choices[near].sum(1) - chances[last].sum()).argmin()]]
+    return [float(round(p)) for p in chances]
+
+
+def _fly(chances: np.ndarray, sizes: np.ndarray, units: list[int], draw: random.Random) -> None:
     some: list[int] = []
-    for i in filter(is_open, range(len(units))):
+    for i in units:
         some.append(i)
         while len(some) == 3:
-            a, b, c = (sizes[j] for j in some)
+            p, (a, b, c) = [float(chances[j]) for j in some], (float(sizes[j]) for j in some)
             way = (c - b, a - c, b - a) if a != b or b != c else (1.0, -1.0, 0.0)
-            up = min((1 - chances[j]) / w if w > 0 else chances[j] / -w for j, w in zip(some, way, strict=True) if w)
-            down = min(chances[j] / w if w > 0 else (1 - chances[j]) / -w for j, w in zip(some, way, strict=True) if w)
+            up = min((1 - x) / w if w > 0 else x / -w for x, w in zip(p, way, strict=True) if w)
+            down = min(x / w if w > 0 else (1 - x) / -w for x, w in zip(p, way, strict=True) if w)
             step = up if draw.random() * (up + down) < down else -down
-            for j, w in zip(some, way, strict=True):
-                chances[j] = min(1.0, max(0.0, chances[j] + step * w))
-            some = [j for j in some if is_open(j)]
-    if land and some:
-        expected = sum(chances[j] * sizes[j] for j in some)
-        choices = [[k >> n & 1 for n in range(len(some))] for k in range(1 << len(some))]
-        best = min(choices, key=lambda choice: abs(sum(x * sizes[j] for x, j in zip(choice, some, strict=True)) - expected))
-        for j, x in zip(some, best, strict=True):
-            chances[j] = float(x)
-    return [float(round(p)) if not is_open(i) else p for i, p in enumerate(chances)]
+            p = [min(1.0, max(0.0, x + step * w)) for x, w in zip(p, way, strict=True)]
+            chances[some] = p
+            some = [j for j, x in zip(some, p, strict=True) if _SURE < x < 1 - _SURE]
+
+
+def _settle_first(chances: np.ndarray, sizes: np.ndarray, some: list[int], draw: random.Random) -> None:
+    """Take the first unit or leave it, as its probability says where the
+    others can make up for either, and move theirs so that they do."""
+    first, others = some[0], some[1:]
+    most, mean = sizes[others].sum(), chances[others] @ sizes[others]
+    wanted = mean + chances[first] * sizes[first]
+    left = [wanted, wanted - sizes[first]]  # to others, without and with it
+    missed = [max(0.0, -x, x - most) for x in left]
+    taken = int(draw.random() < chances[first]) if missed[0] == missed[1] else int(missed[1] < missed[0])
+    chances[first], goal = taken, min(max(left[taken], 0.0), most)
+    if goal < mean:
+        chances[others] *= goal / mean
+    elif most > mean:
+        chances[others] += (1 - chances[others]) * (goal - mean) / (most - mean)
 
 
 def mixed_units(docs: DataFrame, size: Column, **targets) -> DataFrame:
@@ -81,25 +118,27 @@ def mixed_units(docs: DataFrame, size: Column, **targets) -> DataFrame:
     fraction is drawn by balanced sampling, first in blocks of a source, then
     among the few units that these leave open, until one block is left. Order
     and draws follow from doc_id, so reruns agree. Each input row is one
-    unit; rows that repeat a doc_id are as well. Sources of size 0 give nothing.
+    unit; rows without a doc_id or with a repeated one are as well. Sources of
+    size 0 give nothing.
     """
     sizes = docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
     sources = settled(source_targets(sizes, **targets))
     most = sources.agg(F.max("units")).first()[0] or 0
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    kind = docs.schema["doc_id"].dataType
     open_units = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
-        "doc_id", sizes["source"], "size", "source_size", "target", "units", F.floor(rate + _SURE).alias("whole"), F.greatest(rate - F.floor(rate + _SURE), F.lit(0.0)).alias("chance")
+        F.col("doc_id").cast("string"), F.xxhash64("doc_id").alias("draw"), sizes["source"], "size", "source_size", "target", "units", F.floor(rate + _SURE).alias("whole"), F.greatest(rate - F.floor(rate + _SURE), F.lit(0.0)).alias("chance")
     )
     done, columns = [], open_units.columns
     while True:
         last = most <= BLOCK_UNITS
         blocks = F.ceil(F.col("units") / BLOCK_UNITS)
-        dealt = open_units.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(most)), blocks))
+        dealt = open_units.withColumn("block", F.pmod(F.xxhash64("draw", F.lit(most)), blocks))
         kinds = ", ".join(f"{name} {kind}" for name, kind in open_units.dtypes)
 
         def balance(block: pd.DataFrame) -> pd.DataFrame:
-            block = block.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)  # small ones land last
-            block["chance"] = balanced(list(zip(block["chance"], block["size"].astype(float), strict=True)), int(block["doc_id"].iloc[0]), last)
+            block = block.sort_values(["size", "draw"], ascending=[False, True], ignore_index=True)
+            block["chance"] = balanced(list(zip(block["chance"], block["size"].astype(float), strict=True)), int(block["draw"].iloc[0]), last)
             return block.drop(columns="block")
 
         moved = settled(dealt.groupBy("source", "block").applyInPandas(balance, kinds))
@@ -113,7 +152,7 @@ def mixed_units(docs: DataFrame, size: Column, **targets) -> DataFrame:
     rows = done[0]
     for more in done[1:]:
         rows = rows.union(more)
-    return rows.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
+    return rows.select(F.col("doc_id").cast(kind), "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
