@@ -157,7 +157,8 @@ def identified(spark: SparkSession, text: Column, trees: ContextTrees | None) ->
         chance = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
         return pa.StructArray.from_arrays([pa.array(np.array(trees.languages, object)[best], pa.string()), pa.array(chance), pa.array(least / np.maximum(size, 1))], ["lang_pred", "score", "bits"])
 
-    return F.when(text.rlike(r"\p{L}"), identify(text)).otherwise(none)
+    # Marked so, a filter on the result isn't moved below it, which would run it twice.
+    return F.when(text.rlike(r"\p{L}"), identify.asNondeterministic()(text)).otherwise(none)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
