@@ -18,8 +18,9 @@ from sentencepiece import sentencepiece_model_pb2
 
 from microsurvey.llm.common import batch_texts, table
 
-#: Chunks (words with their leading spaces) that a worker remembers at most.
-REMEMBERED_CHUNKS = 200_000
+#: Chunks (words with their leading spaces) in each of the two generations that
+#: a worker remembers.
+REMEMBERED_CHUNKS = 300_000
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
@@ -52,15 +53,17 @@ class PieceTokenizer:
             raise ValueError("a piece that goes on after a space inside isn't supported")
         alone = re.escape("".join(c for c in map(chr, range(128)) if c not in joined and c != " "))
         self.chunks = re.compile(f"[{alone}]| *[^ {alone}]+| +")
-        self.matches = ahocorasick.Automaton()
-        for text in filter(lambda text: len(text) > 1, self.ids):  # a single character always matches
-            self.matches.add_word(text, len(text))
-        self.matches.make_automaton()
+        self.neighbours = {text[i : i + 2] for text in self.ids for i in range(len(text) - 1)}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         halves = {text: self.merged(text, 2) for text in self.ids if len(text) > 1 and self.merged(text) == [text]}
         if any(len(half) > 1 and self.scores[half] < self.scores[text] for text, both in halves.items() for half in both):
             raise ValueError("a piece that merges before its own parts isn't supported")
         self.usable = {text for text in self.ids if len(text) == 1 or text in halves}
+        self.matches = ahocorasick.Automaton()
+        for text in halves:  # a single character always matches
+            self.matches.add_word(text, len(text))
+        self.matches.make_automaton()
         self.right_edge = {text: self._edge(text, halves, 1) for text in self.usable}
         self.left_edge = {text: self._edge(text, halves, 0) for text in self.usable}
         self.fits = lru_cache(1 << 17)(self._fits)
@@ -77,7 +80,9 @@ class PieceTokenizer:
     def _fits(self, a: str, b: str) -> bool:
         """Whether merging the joined text of two pieces gives them again: at
         no time does a merge across their border come before both next merges
-        beside it."""
+        beside it. Any piece may come first."""
+        if not a:
+            return True
         left, right, score = self.right_edge.get(a) or [(a, -np.inf)], self.left_edge.get(b) or [(b, -np.inf)], self.scores.get
         i = j = 0
         while True:
@@ -104,30 +109,34 @@ class PieceTokenizer:
         return parts
 
     def pieces(self, chunk: str) -> list[str]:
+        if chunk in self.usable:
+            return [chunk]
         if not chunk.strip(" "):
             return self.spaces(len(chunk))
         n, usable, fits = len(chunk), self.usable, self.fits
         longest = [1] * (n + 1)
         for end, size in self.matches.iter(chunk):  # of equal starts the longest comes last
             longest[end + 1 - size] = size
-        failed, at, path, before, size = 0, 0, [], "", longest[0]
+        size = longest[0]
+        failed, at, path, before = 0, size, [chunk[:size]], chunk[:size]
         while at < n:
-            while size:
-                piece = chunk[at : at + size]
-                if (size == 1 or piece in usable) and (not before or fits(before, piece)) and not (failed and failed >> at + size & 1):
-                    break
-                size -= 1
-            if size:
-                path.append(piece)
-                before = piece
-                at += size
-                size = longest[at]
-            else:  # no way leads on from here
-                failed |= 1 << at
-                size = len(path.pop())
-                at -= size
+            size = longest[at]
+            piece = chunk[at : at + size]
+            while not fits(before, piece) or failed >> at + size & 1:
                 size -= 1
-                before = path[-1] if path else ""
+                while not size:  # no way leads on from here
+                    failed |= 1 << at
+                    size = len(path.pop())
+                    at -= size
+                    size -= 1
+                    before = path[-1] if path else ""
+                piece = chunk[at : at + size]
+                while size > 1 and piece not in usable:
+                    size -= 1
+                    piece = piece[:-1]
+            path.append(piece)
+            before = piece
+            at += size
         return path
 
     @lru_cache(1 << 12)
@@ -138,13 +147,26 @@ class PieceTokenizer:
         return [" " * most] * max(0, n // most - 1) + self.merged(" " * (n - most * max(0, n // most - 1)))
 
     def chunk_ids(self, chunk: str) -> bytes:
-        pieces = self.pieces(chunk)
+        """Packed ids of a chunk, from memory if it came lately. When the newer
+        generation is full it becomes the older one, so chunks in use stay. A
+        last character that no piece holds after the one before it, such as a
+        comma, stands alone: words are remembered without it as well."""
+        packed = self.known.get(chunk) or self.older.get(chunk)
+        if not packed and len(chunk) > 1 and chunk[-2:] not in self.neighbours:
+            word = chunk[:-1]
+            packed = self.known.get(word) or self.older.get(word) or self._remembered(word, self.packed(self.pieces(word)))
+            packed += self.packed([chunk[-1]])
+        return self._remembered(chunk, packed or self.packed(self.pieces(chunk)))
+
+    def packed(self, pieces: list[str]) -> bytes:
         ids = list(map(self.ids.get, pieces))
         if None in ids:
             ids = [i for piece in pieces for i in ([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])]
+        return array("i", ids).tobytes()
+
+    def _remembered(self, chunk: str, packed: bytes) -> bytes:
         if len(self.known) >= REMEMBERED_CHUNKS:
-            self.known.clear()
-        packed = array("i", ids).tobytes()
+            self.older, self.known = self.known, {}
         if len(chunk) < 64:
             self.known[chunk] = packed
         return packed
