@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
+from helpers import documents, made_up_texts, odd_texts
 
+from microsurvey.llm import ranked_search
 from microsurvey.llm import top_products as products
 
 
@@ -31,3 +36,39 @@ def test_largest_products_equal_brute_force(spark, monkeypatch, most):
 def test_no_vectors_give_no_products(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert products.top_products(none, none, 5).count() == 0
+
+
+def plain_ranking(texts: list[str | None], query: str | None, k: int) -> list[tuple[int, int]]:
+    lower = {c: c + 32 for c in range(65, 91)}
+    split = lambda text: re.findall("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", (text or "").translate(lower))
+    docs = [Counter(split(t)) for t in texts]
+    n, length, df = sum(map(bool, docs)), sum(d.total() for d in docs), Counter(t for d in docs for t in d)
+    found = []
+    for i, doc in enumerate(docs):
+        score = 0
+        for term in split(query):
+            if doc[term]:
+                weight = math.floor(1000 * math.log((2 * n + 2) / (2 * df[term] + 1)))
+                score += weight * (1_000_000_000 * doc[term] // (1000 * doc[term] + 12 * (75 + 25 * doc.total() * n // length)))
+        if score > 0:
+            found.append((-score, i))
+    return [(i, -s) for s, i in sorted(found)[:k]]
+
+
+@pytest.mark.parametrize("postings", [40, 1 << 20])
+def test_ranked_documents_equal_brute_force(spark, monkeypatch, postings):
+    monkeypatch.setattr(ranked_search, "SHARD_POSTINGS", postings)
+    monkeypatch.setattr(ranked_search, "_WAVE", 4)
+    monkeypatch.setattr(ranked_search, "BLOCK_QUERIES", 3)
+    texts = [*made_up_texts(200), *odd_texts()]
+    texts += [texts[5]] * 30 + [texts[9].upper() + "!", "Ärger-ärger 12x", "the " * 500]
+    queries = [texts[5], texts[9], texts[11][:40] + " " + texts[12], "ärger Ärger 12X", "word word", "nowhere", "", None, "long text the"]
+    table = documents(spark, texts).repartition(3)
+    asked = spark.createDataFrame([(f"q{i}", q, 0) for i, q in enumerate(queries)] * 2, "item_id string, text string, score int")
+    found: dict[str, list] = {}
+    for r in sorted(ranked_search.ranked_documents(table, asked, 7).collect(), key=lambda r: (r.item_id, r.rank)):
+        found.setdefault(r.item_id, []).append((r.doc_id, r.score))
+        assert r.rank == len(found[r.item_id])
+    expected = {f"q{i}": plain_ranking(texts, q, 7) for i, q in enumerate(queries)}
+    assert found == {q: rows for q, rows in expected.items() if rows}
+    assert ranked_search.ranked_documents(table.limit(0), asked).count() == 0 == ranked_search.ranked_documents(table, asked.limit(0)).count()
