@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from helpers import documents, made_up_texts, odd_texts
 
+from microsurvey.llm import collocations as firm
 from microsurvey.llm import ranked_search
 from microsurvey.llm import top_products as products
 
@@ -72,3 +73,35 @@ def test_ranked_documents_equal_brute_force(spark, monkeypatch, postings):
     expected = {f"q{i}": plain_ranking(texts, q, 7) for i, q in enumerate(queries)}
     assert found == {q: rows for q, rows in expected.items() if rows}
     assert ranked_search.ranked_documents(table.limit(0), asked).count() == 0 == ranked_search.ranked_documents(table, asked.limit(0)).count()
+
+
+def plain_collocations(rows: list[tuple[str | None, str | None]], least: int, most: int) -> list[tuple]:
+    lower, counts, sizes = {c: c + 32 for c in range(65, 91)}, Counter(), Counter()
+    for language, text in rows:
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").translate(lower)):
+            words = re.findall("[^ \t]+", piece)
+            sizes[language or "und"] += len(words)
+            counts.update((language or "und", tuple(words[i : i + n])) for n in range(1, 5) for i in range(len(words) - n + 1))
+    found: dict[str, list] = {}
+    for (language, phrase), a in counts.items():
+        if a < least or len(phrase) == 1:
+            continue
+        cuts = [(2_000_000 * a // (counts[language, phrase[:k]] + counts[language, phrase[k:]]), k) for k in range(1, len(phrase))]
+        score, k = min(cuts)
+        inside = lambda longer: any(longer[i : i + len(phrase)] == phrase for i in range(len(longer) - len(phrase) + 1))
+        if not any(n >= least and 100 * n >= 80 * a and len(p) > len(phrase) and other == language and inside(p) for (other, p), n in counts.items()):
+            found.setdefault(language, []).append((-score, -a, " ".join(phrase).encode(), counts[language, phrase[:k]], counts[language, phrase[k:]]))
+    return sorted((lang, rank, p.decode(), -a, l, r, sizes[lang], -s) for lang, some in found.items() for rank, (s, a, p, l, r) in enumerate(sorted(some)[:most], 1))
+
+
+@pytest.mark.parametrize("words", [150, 1 << 20])
+def test_collocations_equal_brute_force(spark, monkeypatch, words):
+    monkeypatch.setattr(firm, "SHARD_WORDS", words)
+    monkeypatch.setattr(firm, "RANGE_HASHES", 500)
+    draw = random.Random(3)
+    speak = lambda: "".join(draw.choice(["a", "b", "C", "é", "new york", "A b c d", "x\ty"]) + draw.choice([" ", " ", " ", "  ", ", ", ".", "\n"]) for _ in range(60))
+    rows = [(draw.choice(["en", "fr", None, "und"]), speak()) for _ in range(150)] + [("en", t) for t in odd_texts()] + [("de", "one two"), ("en", None)]
+    table = spark.createDataFrame([(lang, text, "x", 1) for lang, text in rows], "language string, text string, phrase string, n int").repartition(3)
+    got = [tuple(r) for r in firm.collocations(table, least=5, most=40).collect()]
+    assert sorted(got) == plain_collocations(rows, 5, 40)
+    assert firm.collocations(table.limit(0)).count() == 0
