@@ -20,7 +20,7 @@ from microsurvey.llm.common import batch_texts, table
 
 #: Chunks (words with their leading spaces) in each of the two generations that
 #: a worker remembers.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 150_000
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
 
@@ -66,7 +66,7 @@ class PieceTokenizer:
         self.matches.make_automaton()
         self.right_edge = {text: self._edge(text, halves, 1) for text in self.usable}
         self.left_edge = {text: self._edge(text, halves, 0) for text in self.usable}
-        self.fits = lru_cache(1 << 17)(self._fits)
+        self.fits = lru_cache(1 << 16)(self._fits)
 
     def _edge(self, text: str, halves: dict[str, list[str]], side: int) -> list[tuple[str, float]]:
         """What stands at one end of a piece while it is being merged, from
