@@ -9,6 +9,7 @@ are frequent, and sends the counts of the phrases made of them.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from microsurvey.llm.common import batch_texts, hashed_words, mixed, table, text_slices, written
+from microsurvey.llm.common import batch_texts, hashed_words, mixed, shared_folder, table, text_slices, written
 from microsurvey.llm.phrase_index import DEPTH, PhraseIndex, Phrases, phrase_hashes
 
 #: Words of a shard, and hashes that one task sums up (about).
-SHARD_WORDS, RANGE_HASHES = 3 << 20, 1 << 21
+SHARD_WORDS, RANGE_HASHES = 3 << 19, 1 << 21
 #: Phrases that one row of results holds.
 _CHUNK = 1 << 16
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
@@ -135,6 +136,15 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(column).combine_chunks())
 
 
+def _by_shard(indexed: DataFrame, buckets: int) -> DataFrame:
+    """The table of shards, stored in buckets by shard, so that later steps find
+    each shard in place instead of moving it."""
+    name = f"shards_{uuid.uuid4().hex}"
+    path = f"{shared_folder(indexed.sparkSession)}/{name}"
+    indexed.write.bucketBy(buckets, "shard").option("compression", "zstd").option("path", path).saveAsTable(name)
+    return indexed.sparkSession.table(name)
+
+
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     """Rows (language, phrase, n) for all phrases of 1 to DEPTH words that occur
     ``least`` times or more in a language.
@@ -142,13 +152,14 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     ``texts`` has (language, text); null texts have no words, a null language is
     ``und``. Words are parted by blanks and tabs, with A-Z in lower case, and
     passages by ``. , ; : ! ?`` and line ends; no phrase goes beyond its passage.
+    The empty phrase stands for all words of a language.
     """
     spark = texts.sparkSession
     batch_texts(spark)
     texts = texts.select(F.coalesce("language", F.lit("und")).alias("language"), "text").where("text is not null")
-    letters = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    parts = 1 + letters // (8 * RANGE_HASHES)
-    indexed = written(indexed_texts(texts, parts))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = 1 + size // (8 * RANGE_HASHES)
+    indexed = _by_shard(indexed_texts(texts, parts), parts)
 
     def frequent(part: pa.Table) -> pa.Table:
         prints, counts = _flat(part["prints"]), _flat(part["counts"])
@@ -170,6 +181,9 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
         index = PhraseIndex.of(_flat(shard["text"]), len(hashes))
         names, languages = (pc.list_flatten(shard[c]).combine_chunks() for c in ("names", "languages"))
         phrases = index.single_words()
+        spoken, language = np.unique(languages.to_numpy(zero_copy_only=False), return_inverse=True)
+        words = np.bincount(language, phrases.counts).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(spoken, pa.string()), pa.array([""] * len(spoken)), pa.array(words)], ["language", "phrase", "n"])
         for size in range(1, DEPTH + 1):
             if size > 1:  # pairs grow from their last word, longer phrases from their first ones, then from their last
                 phrases = index.longer(phrases, forwards=size % 2 == 1)
@@ -214,9 +228,8 @@ def collocations(texts: DataFrame, least: int = 30, most: int = 2000) -> DataFra
     kept = weakest.join(longer, ["language", "phrase"], "left").where("longer is null or cast(longer as decimal(20, 0)) * 100 < cast(a as decimal(20, 0)) * 80")
     best = Window.partitionBy("language").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-    split = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D.,;:!?]+"))
-    sizes = texts.groupBy(F.coalesce("language", F.lit("und")).alias("language")).agg(F.sum(split).alias("n"))
-    return ranked.join(sizes, "language").select("language", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", F.col("n").cast("long"), "cut.score")
+    sizes = counts.where("phrase = ''").select("language", "n")
+    return ranked.join(sizes, "language").select("language", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
