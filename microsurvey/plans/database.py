@@ -8,7 +8,7 @@ exchange on that key the following joins reuse its partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microsurvey.functions.columns import keyed_join, safe_div
@@ -17,7 +17,9 @@ from microsurvey.operators.quantiles import assign_deciles, counted, decile_limi
 from microsurvey.plans import households as hh
 from microsurvey.plans import income as inc
 from microsurvey.plans import persons as pers
+from microsurvey.sources import waves
 from microsurvey.sources.tables import SurveyTables
+from microsurvey.sources.typed_csv import latest_files, read_declared
 
 HH = ["ecv_year", "hh_id"]
 
@@ -71,32 +73,56 @@ def household_database(t: SurveyTables) -> DataFrame:
     return out.select(*HOUSEHOLD_COLUMNS)
 
 
-def income_distribution_2018(t: SurveyTables, year: int = 2018) -> DataFrame:
-    """Single-wave household income table with age-sex composition, region,
-    and the wave's deciles and quintiles of income per consumption unit."""
-    reg = t.hh_register().where(F.col("DB010") == year)
-    det = t.hh_detail().where(F.col("HB010") == year)
-    rows = hh.with_region(hh.household_rows(reg, det), t.region_labels(), out="region")
+def income_distribution(t: SurveyTables) -> DataFrame:
+    """Household income table with age-sex composition, region, and each
+    year's deciles and quintiles of income per consumption unit."""
+    rows = hh.with_region(hh.household_rows(t.hh_register(), t.hh_detail()), t.region_labels(), out="region")
     rows = rows.select(
-        "hh_id", F.col("HX040").alias("people"), F.col("HX240").alias("cunits"), F.col("DB090").alias("weight"),
+        F.col("ecv_year").cast("int").alias("ecv_year"), F.col("hh_id").cast("long").alias("hh_id"),
+        F.col("HX040").alias("people"), F.col("HX240").alias("cunits"), F.col("DB090").alias("weight"),
         F.col("vhRentaa").alias("ydisp_hh"), F.col("vhRentaAIa").alias("ydisp_ir_hh"),
         safe_div(F.col("vhRentaa"), F.col("HX240")).alias("ydisp_cu"),
         safe_div(F.col("vhRentaAIa"), F.col("HX240")).alias("ydisp_ir_cu"),
         "region",
         (F.col("DB090") * F.col("HX040")).alias("__w"),
-        F.lit(year).alias("__y"),
     )
-    comp = pers.age_sex_composition_of(t.person_register().where(F.col("RB010") == year)).drop("ecv_year")
-    rows = rows.join(comp, ["hh_id"], "left")
-    c = counted(rows, "ydisp_cu", "__w")
-    limits = decile_limits(c, "ydisp_cu", "__w", ["__y"])
-    rows = assign_deciles(rows, "ydisp_cu", limits, ["__y"])
+    # Limits need no composition, so persons are joined and read only once.
+    limits = decile_limits(counted(rows, "ydisp_cu", "__w"), "ydisp_cu", "__w", ["ecv_year"])
+    rows = assign_deciles(rows, "ydisp_cu", limits, ["ecv_year"])
+    rows = rows.join(pers.age_sex_composition_of(t.person_register()), HH, "left")
     bands = ["age_15", "age_16_29", "age_30_44", "age_45_64", "age_65"]
     counts = [f"f_{b}" for b in bands] + [f"m_{b}" for b in bands] + ["men", "women"] + bands
     return rows.select(
-        F.col("hh_id").cast("long").alias("hh_id"), "people", "cunits", "weight", "ydisp_hh", "ydisp_ir_hh",
-        "ydisp_cu", "ydisp_ir_cu", *counts, "region", "decile", "quintile",
+        *HH, "people", "cunits", "weight", "ydisp_hh", "ydisp_ir_hh", "ydisp_cu", "ydisp_ir_cu", *counts,
+        "region", "decile", "quintile",
+    )
+
+
+def income_distribution_2018(t: SurveyTables, year: int = 2018) -> DataFrame:
+    """The income table of one wave."""
+    wave = t.with_frames(
+        hh_register=t.hh_register().where(F.col("DB010") == year),
+        hh_detail=t.hh_detail().where(F.col("HB010") == year),
+        person_register=t.raw("person_register").where(F.col("RB010") == year),
     )
+    return income_distribution(wave).drop("ecv_year")
+
+
+def income_study(spark: SparkSession, files: DataFrame, dictionary: DataFrame, regions: DataFrame) -> DataFrame:
+    """The income table of every delivered year, from CSV wave files.
+
+    ``files`` has one row for each delivered file: type (d, h, r or p), year,
+    chunk_id, delivered_at and path; the latest delivery of a chunk counts.
+    """
+    wanted = waves.wanted_variables(dictionary)
+    paths: dict[str, dict[int, list[str]]] = {}
+    for r in latest_files(files).orderBy("year", "path").collect():  # one row for each file
+        paths.setdefault(r["type"], {}).setdefault(r["year"], []).append(r["path"])
+    frames = {
+        waves.TABLE_OF_TYPE[kind]: read_declared(spark, paths.get(kind, {}).values(), wanted[kind], waves.KEY_VARIABLES[kind])
+        for kind in ("d", "h", "r")
+    }
+    return income_distribution(SurveyTables.from_frames(spark, {**frames, "region_labels": regions}))
 
 
 def _distinct_count_by_year(df: DataFrame, year: str, key: str, name: str) -> DataFrame:
