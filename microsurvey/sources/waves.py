@@ -246,8 +246,11 @@ def parsed_lines(lines: DataFrame, manifest: DataFrame, kind: str, variables: li
     in another order are different records."""
     latest = latest_deliveries(with_file_year(lines, manifest.where(F.col("type") == kind)))
     hdr = header_positions(header_table(latest), variables)
-    data = latest.where(F.col("line_no") > 1).join(hdr, DELIVERY, "inner")
-    data = data.dropDuplicates(["file_name", "__header", "line"]).withColumn("__cells", split_fields(F.col("line")))
+    # Lines travel with their header's hash alone; positions are looked up by it afterwards.
+    data = latest.where(F.col("line_no") > 1).join(hdr.select(*DELIVERY, "__header"), DELIVERY, "inner")
+    data = data.dropDuplicates(["file_name", "__header", "line"])
+    layouts = hdr.drop(*DELIVERY).dropDuplicates(["__header"])
+    data = data.join(layouts, ["__header"], "inner").withColumn("__cells", split_fields(F.col("line")))
     return data.where(F.size("__cells") == F.col("n_expected"))
 
 

@@ -179,6 +179,22 @@ def test_stacking_follows_corrected_stored_years(spark, data_root):
     assert 0 < half < before["d", 2010] and after == before | {("d", 2010): half}
 
 
+def test_years_that_leave_the_input_leave_the_outputs(spark, data_root):
+    from microsurvey.plans.database import household_database
+    from microsurvey.plans.income import poverty_report
+    from microsurvey.sources import stacking
+
+    t = SurveyTables(spark, f"{data_root}/sf0.001")
+    target = tempfile.mkdtemp(prefix="stacked-")
+    years = lambda df: {r[0] for r in df.select("ecv_year").collect()}
+    without = t.with_frames(hh_register=t.raw("hh_register").where("DB010 <> 2010"))
+    for tables, gone in ((t, set()), (without, {2010})):
+        summary = stacking.stack_waves(spark, tables, target)
+        assert {r.year for r in summary.where("type = 'd'").collect()} == set(range(2004, 2025)) - gone
+        assert years(poverty_report(stacking.stacked_tables(spark, target, tables))) == set(range(2004, 2025)) - gone
+        assert years(stacking.export_by_year(spark, household_database(tables), f"{target}/export")) == set(range(2004, 2022)) - gone
+
+
 def test_stack_waves_is_idempotent(spark, data_root):
     d = f"{data_root}/sf0.001"
     first = {tuple(r) for r in jobs.stack_waves(spark, d).collect()}
