@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from microsurvey.plans import households as hh
 from microsurvey.plans import income as inc
 from microsurvey.plans import persons as pers
+from microsurvey.plans import studies
 from microsurvey.sources.tables import SurveyTables
 
 
@@ -417,3 +418,39 @@ def bottom_decile_share_by_region(spark: SparkSession, data_dir: str) -> DataFra
 
 def lorenz_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.lorenz_by_region(_t(spark, data_dir))
+
+
+# -- studies
+
+def indicator_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.indicator_standard_errors(_t(spark, data_dir))
+
+
+def income_determinants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.income_determinants(_t(spark, data_dir))
+
+
+def regional_lorenz_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.regional_lorenz_comparison(_t(spark, data_dir))
+
+
+def parent_child_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.parent_child_education(_t(spark, data_dir))
+
+
+def flag_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.flag_consistency_audit(_t(spark, data_dir))
+
+
+def poverty_persistence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.poverty_persistence_by_region(_t(spark, data_dir))
+
+
+def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare redelivered chunks with what they replace; the changed records
+    are written beside the other outputs."""
+    from microsurvey.session import output_dir
+    from microsurvey.sources.revisions import revision_report
+
+    t = _t(spark, data_dir)
+    return revision_report(spark, t.wave_lines(), t.wave_manifest(), t.variable_dictionary(), output_dir(spark, "revisions", data_dir))
