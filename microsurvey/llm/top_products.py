@@ -61,7 +61,7 @@ class QueryBlock:
             totals = np.take_along_axis(parts.sum(0), lead, 1).astype(np.int64)
             again = np.diff(lead, axis=1, prepend=-1) == 0
             totals[again | np.take_along_axis(own, lead, 1)] = np.iinfo(np.int64).min
-            best[places] = -np.sort(-np.concatenate([best[places], totals], axis=1), axis=1)[:, : self.k]
+            best[places] = np.sort(np.concatenate([best[places], totals], axis=1), axis=1)[:, -self.k :]
         query, rank = np.nonzero(best > np.iinfo(np.int64).min)
         yield _batch(query=query, score=best[query, rank])
 

@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import documents, made_up_texts, odd_texts
 
@@ -34,6 +36,18 @@ def test_largest_products_equal_brute_force(spark, monkeypatch, most):
     assert found == {q: best for q, best in expected.items() if best}
 
 
+def test_cutoffs_leave_few_rows_to_resolve():
+    draw = np.random.default_rng(5)
+    rows = draw.integers(-99, 99, (2000, 16))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(2000)), pa.array(rows.tolist(), pa.list_(pa.int64()))], ["vec_id", "vector"])
+    block = products.QueryBlock(np.arange(0, 2000, 100), rows[::100], 5)
+    scores = rows[::100] @ rows.T
+    scores[np.arange(20), np.arange(0, 2000, 100)] = np.iinfo(np.int64).min
+    leading = next(block.gathered(iter([batch]))).to_pandas().groupby("query")["score"].min().to_numpy()
+    assert (leading <= np.sort(scores, axis=1)[:, -5]).all()
+    assert 100 <= next(block.collected(iter([batch]), leading)).num_rows == (scores >= leading[:, None]).sum() < 1000
+
+
 def test_no_vectors_give_no_products(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert products.top_products(none, none, 5).count() == 0
