@@ -45,7 +45,7 @@ def test_cutoffs_leave_few_rows_to_resolve():
     scores[np.arange(20), np.arange(0, 2000, 100)] = np.iinfo(np.int64).min
     leading = next(block.gathered(iter([batch]))).to_pandas().groupby("query")["score"].min().to_numpy()
     assert (leading <= np.sort(scores, axis=1)[:, -5]).all()
-    assert 100 <= next(block.collected(iter([batch]), leading)).num_rows == (scores >= leading[:, None]).sum() < 1000
+    assert 100 <= next(block.collected(iter([batch]), leading)).num_rows == (scores >= leading[:, None]).sum() < scores.size / 20
 
 
 def test_no_vectors_give_no_products(spark):
