@@ -3,7 +3,8 @@
 Texts are indexed in shards (see ``phrase_index``). A phrase is worth counting if
 its words and pairs are frequent over all shards. So shards first send hashes of
 their words and pairs, which are summed up; each gets back those of its own that
-are frequent, and sends the counts of the phrases made of them.
+are frequent, and sends hashes and counts of the phrases made of them. Once these
+are summed up too, one shard spells out each frequent phrase.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from microsurvey.llm.phrase_index import DEPTH, PhraseIndex, Phrases, phrase_has
 
 #: Words of a shard, and hashes that one task sums up (about).
 SHARD_WORDS, RANGE_HASHES = 3 << 19, 1 << 21
-#: Phrases that one row of results holds.
-_CHUNK = 1 << 16
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
 _WORD_BYTES = np.arange(256, dtype=np.uint8)
 _WORD_BYTES[65:91] += 32
@@ -171,35 +170,78 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(prints[enough]))
         return pa.table({"shard": part["shard"], "part": part["part"], "prints": lists})
 
-    def counted(shard: pa.Table, found: pa.Table) -> Iterator[pa.RecordBatch]:
+    def grown(shard: pa.Table, found: pa.Table) -> pa.Table:
         if not len(shard):
-            return
+            return _PRINTS.empty_table()
         hashes = np.append(np.uint64(0), _flat(shard["hashes"]).view(np.uint64))
         part = np.repeat(np.asarray(found["part"]).astype(np.uint64), np.asarray(pc.list_value_length(found["prints"])))
         known = np.sort(part << _HALF | _flat(found["prints"]).view(np.uint32))
         is_known = lambda phrases: np.isin(_coded(phrases, hashes, parts), known)
         index = PhraseIndex.of(_flat(shard["text"]), len(hashes))
-        names, languages = (pc.list_flatten(shard[c]).combine_chunks() for c in ("names", "languages"))
-        phrases = index.single_words()
-        spoken, language = np.unique(languages.to_numpy(zero_copy_only=False), return_inverse=True)
-        words = np.bincount(language, phrases.counts).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(spoken, pa.string()), pa.array([""] * len(spoken)), pa.array(words)], ["language", "phrase", "n"])
+        phrases, prints, counts = index.single_words(), [], []
         for size in range(1, DEPTH + 1):
             if size > 1:  # pairs grow from their last word, longer phrases from their first ones, then from their last
                 phrases = index.longer(phrases, forwards=size % 2 == 1)
             edge = phrases.words[:, -2:] if size % 2 else phrases.words[:, :2]
             phrases = phrases.where(is_known(Phrases(edge, phrases.rows, phrases.back, phrases.counts)))
-            for at in range(0, len(phrases.counts), _CHUNK):
-                words = phrases.words[at : at + _CHUNK] - 1
-                text = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in words.T), " ")
-                yield pa.RecordBatch.from_arrays([languages.take(pa.array(words[:, 0])), text, pa.array(phrases.counts[at : at + _CHUNK])], ["language", "phrase", "n"])
-
-    sums = indexed.where("part is not null").select("shard", "part", "prints", "counts").groupBy("part").applyInArrow(frequent, "shard long, part int, prints array<int>")
-    shards = indexed.where("part is null").select("shard", "text", "hashes", "languages", "names")
-    counts = shards.groupBy("shard").cogroup(sums.groupBy("shard")).applyInArrow(lambda shard, found: pa.Table.from_batches(list(counted(shard, found)), _COUNTS), "language string, phrase string, n long")
+            prints.append(phrase_hashes(phrases.words, hashes))
+            counts.append(phrases.counts.astype(np.int32))
+        prints, counts = np.concatenate(prints), np.concatenate(counts)
+        order = np.argsort(prints)
+        cuts = np.searchsorted((prints[order] >> _HALF) * np.uint64(parts) >> _HALF, np.arange(parts + 1).astype(np.uint64))
+        lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values)) for values in (prints[order].view(np.int64), counts[order])]
+        rows = pa.table([pa.repeat(shard["shard"][0], parts), pa.array(np.arange(parts, dtype=np.int32)), *lists], _PRINTS)
+        return rows.filter(pa.array(np.diff(cuts) > 0))
+
+    def totals(part: pa.Table) -> pa.Table:
+        """For each frequent phrase, how often all shards have it, and one of
+        them to spell it: the same one if the task runs again."""
+        part = part.take(np.argsort(np.asarray(part["shard"])))
+        prints, counts = _flat(part["prints"]), _flat(part["counts"])
+        order = np.argsort(prints, kind="stable")
+        first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
+        sums, holders = np.add.reduceat(counts[order], first, dtype=np.int64), np.diff(np.append(first, len(prints)))
+        enough = sums >= least
+        first, sums, holders = first[enough], sums[enough], holders[enough]
+        speaker = order[first + prints[order[first]] % holders]
+        by_row = np.argsort(speaker)
+        ends = np.cumsum(np.asarray(pc.list_value_length(part["prints"])))
+        cuts = pa.array(np.searchsorted(speaker[by_row], np.append(0, ends)), pa.int32())
+        lists = [pa.ListArray.from_arrays(cuts, pa.array(values[by_row])) for values in (prints[speaker], sums)]
+        return pa.table([part["shard"], *lists], ["shard", "prints", "totals"])
+
+    def spelled(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        if not len(shard):
+            return _COUNTS.empty_table()
+        hashes = np.append(np.uint64(0), _flat(shard["hashes"]).view(np.uint64))
+        names, languages = (pc.list_flatten(shard[c]).combine_chunks() for c in ("names", "languages"))
+        text = np.pad(_flat(shard["text"]), (0, DEPTH))
+        spoken, language = np.unique(languages.to_numpy(zero_copy_only=False), return_inverse=True)
+        words = np.bincount(language, np.bincount(text, minlength=len(hashes))[1:]).astype(np.int64)
+        found = [pa.table([pa.array(spoken, pa.string()), pa.array([""] * len(spoken)), words], _COUNTS)]
+        prints, sums = _flat(asked["prints"]).view(np.uint64), _flat(asked["totals"])
+        order = np.argsort(prints)
+        prints, sums = prints[order], sums[order]
+        for size in range(1, DEPTH + 1 if len(prints) else 0):
+            windows = np.lib.stride_tricks.sliding_window_view(text, size)
+            codes = phrase_hashes(windows, hashes)
+            near = np.searchsorted(prints, codes) % len(prints)
+            places = np.flatnonzero((prints[near] == codes) & (windows > 0).all(1))
+            which, first = np.unique(near[places], return_index=True)
+            words = windows[places[first]] - 1
+            spelling = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in words.T), " ")
+            found.append(pa.table([languages.take(pa.array(words[:, 0])), spelling, sums[which]], _COUNTS))
+        return pa.concat_tables(found)
+
+    summed = indexed.where("part is not null").select("shard", "part", "prints", "counts").groupBy("part").applyInArrow(frequent, "shard long, part int, prints array<int>")
+    shards = indexed.where("part is null").select("shard", "text", "hashes", "languages", "names").groupBy("shard")
+    phrases = shards.cogroup(summed.groupBy("shard")).applyInArrow(grown, "shard long, part int, prints array<long>, counts array<int>")
+    asked = phrases.groupBy("part").applyInArrow(totals, "shard long, prints array<long>, totals array<long>")
+    counts = shards.cogroup(asked.groupBy("shard")).applyInArrow(spelled, "language string, phrase string, n long")
     return counts.groupBy("language", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
+_PRINTS = pa.schema([("shard", pa.int64()), ("part", pa.int32()), ("prints", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
 _COUNTS = pa.schema([("language", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
