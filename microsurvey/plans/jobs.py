@@ -353,6 +353,18 @@ def poverty_report_all_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved(spark, inc.poverty_report(stacked), "poverty_report_all_waves", data_dir)
 
 
+def incremental_poverty_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the delivered waves, then update the indicators of changed years."""
+    from microsurvey.plans.monitor import poverty_monitor
+    from microsurvey.session import output_dir
+    from microsurvey.sources import stacking
+
+    t = _t(spark, data_dir)
+    stacked = output_dir(spark, "stacked", data_dir)
+    stacking.stack_waves(spark, t, stacked)
+    return poverty_monitor(spark, t, stacked, output_dir(spark, "poverty_monitor", data_dir))
+
+
 def export_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     from microsurvey.plans import database
     from microsurvey.session import output_dir

@@ -3,9 +3,11 @@ sketch Gini stays within 1% of the exact Gini, checked by brute force."""
 
 from __future__ import annotations
 
+import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from microsurvey.plans import income, jobs
 from microsurvey.sources.tables import SurveyTables
@@ -58,3 +60,50 @@ def test_approx_gini_within_one_percent(spark, data_root):
             assert r["gini"] is None
         else:
             assert abs(r["gini"] - ref) <= 0.01 * abs(ref) + 1e-12
+
+
+def test_monitor_updates_only_the_delivered_year(spark, data_root):
+    from microsurvey.plans.monitor import poverty_monitor
+    from microsurvey.sources import stacking
+
+    t = SurveyTables(spark, f"{data_root}/sf0.001")
+    stacked, target = tempfile.mkdtemp(prefix="stacked-"), tempfile.mkdtemp(prefix="monitor-")
+
+    def run(tables):
+        stacking.stack_waves(spark, tables, stacked)
+        rows = {r.ecv_year: r for r in poverty_monitor(spark, tables, stacked, target).collect()}
+        files = {(r[0], r[1]) for r in spark.read.parquet(target).select("year", F.input_file_name()).distinct().collect()}
+        current = stacking.stacked_tables(spark, stacked, tables)
+        exact = {r.ecv_year: r.gini for r in income.gini_by_year(current).collect()}
+        by = defaultdict(list)
+        for r in income.analysis_rows(current).where("x is not null and w > 0").collect():
+            by[r.ecv_year].append((r.x, r.w))
+        assert rows.keys() == by.keys()
+        for year, r in rows.items():
+            total = sum(w for _, w in by[year])
+            assert r.n == len(by[year]) and r.population == pytest.approx(total) and _within(by[year], r.inc_med, 0.5)
+            assert r.pov_line == pytest.approx(0.6 * r.inc_med) and r.gini == pytest.approx(exact[year])
+            assert r.pov == pytest.approx(sum(w for x, w in by[year] if x < r.pov_line) / total, abs=0.005)
+        return rows, files
+
+    first, files = run(t)
+    assert run(t) == (first, files)
+    lines = t.wave_lines()
+    name, chunk = t.wave_manifest().where("type = 'h' and year = 2023").join(lines.withColumnRenamed("file_name", "filename"), "filename").select("filename", "chunk_id").first()
+    later = lines.where((F.col("file_name") == name) & (F.col("chunk_id") == chunk) & ((F.col("line_no") == 1) | (F.col("line_no") % 3 > 0)))
+    later = later.withColumn("delivered_at", F.expr("delivered_at + interval 900 days"))
+    second, renewed = run(t.with_frames(wave_lines=lines.unionByName(later)))
+    assert {y for y in first if first[y] != second.get(y)} == {2023} == {y for y, _ in files ^ renewed}
+    gone = t.with_frames(hh_register=t.raw("hh_register").where("DB010 <> 2010"))
+    assert run(gone)[0].keys() == first.keys() - {2010}
+
+
+def test_rank_cells_keep_heavy_and_repeated_values_apart(spark):
+    from microsurvey.operators.rank_cells import indicators, rank_cells
+
+    rows = [("a", 1.0, 6995.0), ("a", 2.0, 5.0), ("a", 3.0, 3000.0), ("b", 5.0, 1.0), ("b", 5.0, 1.0), ("c", 0.0, 1.0), ("c", None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double, w double")
+    found = {r.g: r for r in indicators(rank_cells(df, "x", "w", ["g"]), ["g"]).collect()}
+    assert (found["a"].inc_med, found["a"].pov, found["a"].n) == (1.0, 0.0, 3)
+    assert (found["b"].inc_med, found["b"].gini, found["b"].population) == (5.0, 0.0, 2.0)
+    assert (found["c"].inc_med, found["c"].gini) == (0.0, None)
