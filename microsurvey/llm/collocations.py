@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,16 +84,16 @@ def _row(**values) -> pa.RecordBatch:
 
 
 _SHARD = pa.schema(
-    [("shard", pa.int64()), ("part", pa.int32()), ("prints", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]
+    [("shard", pa.int64()), ("part", pa.int32()), ("prints", pa.binary()), ("counts", pa.binary())]
     + [("text", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("languages", pa.list_(pa.string())), ("names", pa.list_(pa.string()))]
 )
-_SHARD_COLUMNS = "shard long, part int, prints array<int>, counts array<int>, text array<int>, hashes array<long>, languages array<string>, names array<string>"
+_SHARD_COLUMNS = "shard long, part int, prints binary, counts binary, text array<int>, hashes array<long>, languages array<string>, names array<string>"
 
 
 def indexed_texts(texts: DataFrame, parts: int) -> DataFrame:
     """For each shard of the texts (language, text) one row with its words, and
     one for each of ``parts`` ranges of hashes with those of its words and
-    pairs, in 32 bits, and their counts."""
+    pairs, in 24 bits, and their counts, both packed."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, number = Shard(), TaskContext.get().partitionId() << 32
@@ -119,18 +120,35 @@ def indexed_texts(texts: DataFrame, parts: int) -> DataFrame:
         cuts = np.searchsorted(codes, np.arange(parts + 1).astype(np.uint64) << _HALF)
         for part in np.flatnonzero(np.diff(cuts)):
             here = slice(cuts[part], cuts[part + 1])
-            yield _row(shard=number, part=part, prints=codes[here].astype(np.uint32).view(np.int32), counts=counts[here])
+            yield _row(shard=number, part=part, prints=_packed(_steps(codes[here].astype(np.uint32))), counts=_packed(counts[here].astype(np.uint32)))
 
     return texts.select("language", "text").mapInArrow(index, _SHARD_COLUMNS)
 
 
 def _coded(phrases: Phrases, hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The part that sums up each phrase, and 32 other bits of its hash."""
+    """The part that sums up each phrase, and 24 other bits of its hash. Parts are
+    of one size, so few phrases share these bits with a frequent one; they are
+    dropped once whole hashes are summed up."""
     found = phrase_hashes(phrases.words, hashes)
-    low = found & np.uint64(0xFFFFFFFF)
+    low = found & np.uint64(0xFFFFFF)
     return (found >> _HALF) * np.uint64(parts) >> _HALF << _HALF | low
 
 
+def _steps(rising: np.ndarray) -> np.ndarray:
+    return np.diff(rising, prepend=rising.dtype.type(0))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers in few bytes: all first bytes, then all second ones, ..., compressed."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    width = np.dtype(kind).itemsize
+    cells = (np.frombuffer(zstandard.decompress(cell), np.uint8) for cell in column.to_pylist())
+    return [np.ascontiguousarray(cell.reshape(width, -1).T).view(kind)[:, 0] for cell in cells]
+
+
 def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(column).combine_chunks())
 
@@ -161,12 +179,13 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     indexed = _by_shard(indexed_texts(texts, parts), parts)
 
     def frequent(part: pa.Table) -> pa.Table:
-        prints, counts = _flat(part["prints"]), _flat(part["counts"])
+        rows = [np.cumsum(steps, dtype=np.int32) for steps in _unpacked(part["prints"], np.uint32)]
+        prints, counts = np.concatenate(rows), np.concatenate(_unpacked(part["counts"], np.uint32))
         order = np.argsort(prints)
-        first = np.flatnonzero(np.diff(prints[order].astype(np.int64), prepend=np.int64(-1) << 40))
+        first = np.flatnonzero(np.diff(prints[order], prepend=np.int32(-1)))
         enough = np.empty(len(prints), bool)
         enough[order] = np.repeat(np.add.reduceat(counts[order], first, dtype=np.int64) >= least, np.diff(np.append(first, len(prints))))
-        kept = np.add.reduceat(enough, np.cumsum([0, *pc.list_value_length(part["prints"]).to_pylist()[:-1]]), dtype=np.int32)
+        kept = np.add.reduceat(enough, np.cumsum([0, *map(len, rows[:-1])]), dtype=np.int32)
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(prints[enough]))
         return pa.table({"shard": part["shard"], "part": part["part"], "prints": lists})
 
@@ -175,7 +194,7 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
             return _PRINTS.empty_table()
         hashes = np.append(np.uint64(0), _flat(shard["hashes"]).view(np.uint64))
         part = np.repeat(np.asarray(found["part"]).astype(np.uint64), np.asarray(pc.list_value_length(found["prints"])))
-        known = np.sort(part << _HALF | _flat(found["prints"]).view(np.uint32))
+        known = np.sort(part << _HALF | _flat(found["prints"]).astype(np.uint64))
         is_known = lambda phrases: np.isin(_coded(phrases, hashes, parts), known)
         index = PhraseIndex.of(_flat(shard["text"]), len(hashes))
         phrases, prints, counts = index.single_words(), [], []
@@ -185,29 +204,31 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
             edge = phrases.words[:, -2:] if size % 2 else phrases.words[:, :2]
             phrases = phrases.where(is_known(Phrases(edge, phrases.rows, phrases.back, phrases.counts)))
             prints.append(phrase_hashes(phrases.words, hashes))
-            counts.append(phrases.counts.astype(np.int32))
+            counts.append(phrases.counts.astype(np.uint32))
         prints, counts = np.concatenate(prints), np.concatenate(counts)
         order = np.argsort(prints)
-        cuts = np.searchsorted((prints[order] >> _HALF) * np.uint64(parts) >> _HALF, np.arange(parts + 1).astype(np.uint64))
-        lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values)) for values in (prints[order].view(np.int64), counts[order])]
-        rows = pa.table([pa.repeat(shard["shard"][0], parts), pa.array(np.arange(parts, dtype=np.int32)), *lists], _PRINTS)
-        return rows.filter(pa.array(np.diff(cuts) > 0))
+        prints, counts = prints[order], counts[order]
+        cuts = np.searchsorted((prints >> _HALF) * np.uint64(parts) >> _HALF, np.arange(parts + 1).astype(np.uint64))
+        some = np.flatnonzero(np.diff(cuts))
+        ranges = [slice(cuts[part], cuts[part + 1]) for part in some]
+        packed = [[_packed(_steps(prints[here])) for here in ranges], [_packed(counts[here]) for here in ranges]]
+        return pa.table([pa.repeat(shard["shard"][0], len(some)), some.astype(np.int32), *packed], _PRINTS)
 
     def totals(part: pa.Table) -> pa.Table:
         """For each frequent phrase, how often all shards have it, and one of
         them to spell it: the same one if the task runs again."""
         part = part.take(np.argsort(np.asarray(part["shard"])))
-        prints, counts = _flat(part["prints"]), _flat(part["counts"])
+        rows = [np.cumsum(steps, dtype=np.uint64) for steps in _unpacked(part["prints"], np.uint64)]
+        prints, counts = np.concatenate(rows), np.concatenate(_unpacked(part["counts"], np.uint32))
         order = np.argsort(prints, kind="stable")
         first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
         sums, holders = np.add.reduceat(counts[order], first, dtype=np.int64), np.diff(np.append(first, len(prints)))
         enough = sums >= least
         first, sums, holders = first[enough], sums[enough], holders[enough]
-        speaker = order[first + prints[order[first]] % holders]
+        speaker = order[first + (prints[order[first]] % holders.astype(np.uint64)).astype(np.int64)]
         by_row = np.argsort(speaker)
-        ends = np.cumsum(np.asarray(pc.list_value_length(part["prints"])))
-        cuts = pa.array(np.searchsorted(speaker[by_row], np.append(0, ends)), pa.int32())
-        lists = [pa.ListArray.from_arrays(cuts, pa.array(values[by_row])) for values in (prints[speaker], sums)]
+        cuts = pa.array(np.searchsorted(speaker[by_row], np.cumsum([0, *map(len, rows)])), pa.int32())
+        lists = [pa.ListArray.from_arrays(cuts, pa.array(values[by_row])) for values in (prints[speaker].view(np.int64), sums)]
         return pa.table([part["shard"], *lists], ["shard", "prints", "totals"])
 
     def spelled(shard: pa.Table, asked: pa.Table) -> pa.Table:
@@ -235,13 +256,13 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
 
     summed = indexed.where("part is not null").select("shard", "part", "prints", "counts").groupBy("part").applyInArrow(frequent, "shard long, part int, prints array<int>")
     shards = indexed.where("part is null").select("shard", "text", "hashes", "languages", "names").groupBy("shard")
-    phrases = shards.cogroup(summed.groupBy("shard")).applyInArrow(grown, "shard long, part int, prints array<long>, counts array<int>")
+    phrases = shards.cogroup(summed.groupBy("shard")).applyInArrow(grown, "shard long, part int, prints binary, counts binary")
     asked = phrases.groupBy("part").applyInArrow(totals, "shard long, prints array<long>, totals array<long>")
     counts = shards.cogroup(asked.groupBy("shard")).applyInArrow(spelled, "language string, phrase string, n long")
     return counts.groupBy("language", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-_PRINTS = pa.schema([("shard", pa.int64()), ("part", pa.int32()), ("prints", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))])
+_PRINTS = pa.schema([("shard", pa.int64()), ("part", pa.int32()), ("prints", pa.binary()), ("counts", pa.binary())])
 _COUNTS = pa.schema([("language", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
