@@ -47,7 +47,7 @@ class Shard:
         hashes, starts, ends, begins = hashed_words(data, offsets)
         text = np.repeat(np.arange(len(languages)), np.diff(begins))
         numbers = np.array([self.languages.setdefault(name, len(self.languages)) for name in languages], np.int32)
-        keys = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in self.languages], np.uint64)
+        keys = language_keys(self.languages)
         language = numbers[text]
         last = np.ones(len(hashes), bool)
         last[:-1] = (np.diff(text) > 0) | (breaks[starts[1:]] > breaks[ends[:-1] - 1])
@@ -56,73 +56,61 @@ class Shard:
         self.size += len(data)
         self.words += len(hashes)
 
-    def row(self) -> dict:
-        """Numbers of the words in order, with 0 after each passage, and hash,
-        language and spelling of each number."""
+    def row(self, number: int) -> pa.RecordBatch:
+        """Numbers of the words in order, packed, with 0 after each passage, and
+        language and spelling of each number. Frequent words have small numbers,
+        which take less room. Hashes take the most, so ``opened`` makes them anew."""
         hashes, language, starts, ends, last = (np.concatenate(part) for part in zip(*self.parts, strict=True))
         order = np.argsort(hashes)
         new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-        number = np.empty(len(hashes), np.int32)
-        number[order] = np.cumsum(new)
-        text = np.zeros(len(hashes) + last.sum(), np.int32)
-        text[np.arange(len(hashes)) + np.cumsum(last) - last] = number
-        kinds, data = order[new], b"".join(self.data)
+        first = np.flatnonzero(new)
+        by_count = np.argsort(-np.diff(np.append(first, len(order))), kind="stable")
+        numbers = np.empty(len(first), np.uint32)
+        numbers[by_count] = np.arange(1, len(first) + 1)
+        text = np.zeros(len(hashes) + last.sum(), np.uint32)
+        text[order + (np.cumsum(last) - last)[order]] = numbers[np.cumsum(new) - 1]
+        kinds, data = order[first[by_count]], b"".join(self.data)
         names = [data[a:b].decode() for a, b in zip(starts[kinds].tolist(), ends[kinds].tolist(), strict=True)]
-        return {"text": text, "hashes": hashes[kinds], "languages": np.array(list(self.languages), object)[language[kinds]], "names": names}
+        languages = np.array(list(self.languages), object)[language[kinds]]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), pa.array(values, pa.string())) for values in (languages, names)]
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([_packed(text)]), *lists], ["shard", "text", "languages", "names"])
 
 
-def _row(**values) -> pa.RecordBatch:
-    """One row; columns not given are null."""
-    columns = []
-    for field in _SHARD:
-        value = values.get(field.name)
-        if value is None or np.isscalar(value):
-            columns.append(pa.array([value], field.type))
-        else:
-            columns.append(pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), pa.array(value, field.type.value_type)))
-    return pa.RecordBatch.from_arrays(columns, schema=_SHARD)
+def language_keys(languages: Iterable[str]) -> np.ndarray:
+    return np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in languages], np.uint64)
 
 
-_SHARD = pa.schema(
-    [("shard", pa.int64()), ("part", pa.int32()), ("prints", pa.binary()), ("counts", pa.binary())]
-    + [("text", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("languages", pa.list_(pa.string())), ("names", pa.list_(pa.string()))]
-)
-_SHARD_COLUMNS = "shard long, part int, prints binary, counts binary, text array<int>, hashes array<long>, languages array<string>, names array<string>"
+def opened(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of a stored shard, and the hash of each number."""
+    names, languages = (pc.list_flatten(shard[c]).combine_chunks() for c in ("names", "languages"))
+    languages = languages.dictionary_encode()
+    hashes = np.concatenate([hashed_words(data, offsets)[0] for _, _, data, offsets in text_slices(names)])
+    keys = language_keys(languages.dictionary.to_pylist())[np.asarray(languages.indices)]
+    return _unpacked(shard["text"], np.uint32)[0].view(np.int32), np.append(np.uint64(0), mixed(hashes ^ keys))
 
 
-def indexed_texts(texts: DataFrame, parts: int) -> DataFrame:
-    """For each shard of the texts (language, text) one row with its words, and
-    one for each of ``parts`` ranges of hashes with those of its words and
-    pairs, in 24 bits, and their counts, both packed."""
+def stored_shards(texts: DataFrame, buckets: int) -> DataFrame:
+    """A table with one row for each shard of the texts (language, text), stored
+    in buckets by shard, so that later steps find each shard in place instead of
+    moving it."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, number = Shard(), TaskContext.get().partitionId() << 32
         for batch in batches:
             languages = batch.column(0).to_pylist()
             for first, last, data, offsets in text_slices(batch.column(1)):
                 shard.add(data, offsets, languages[first:last])
                 if shard.words >= SHARD_WORDS:
-                    yield from rows(shard, number)
+                    yield shard.row(number)
                     shard, number = Shard(), number + 1
         if shard.words:
-            yield from rows(shard, number)
-
-    def rows(shard: Shard, number: int) -> Iterator[pa.RecordBatch]:
-        row = shard.row()
-        yield _row(shard=number, **{**row, "hashes": row["hashes"].view(np.int64)})
-        hashes = np.append(np.uint64(0), row["hashes"])
-        found = PhraseIndex.of(row["text"], len(hashes))
-        words = found.single_words()
-        pairs = found.longer(words, forwards=False)
-        codes = np.concatenate([_coded(phrases, hashes, parts) for phrases in (words, pairs)])
-        order = np.argsort(codes)
-        codes, counts = codes[order], np.concatenate([words.counts, pairs.counts])[order]
-        cuts = np.searchsorted(codes, np.arange(parts + 1).astype(np.uint64) << _HALF)
-        for part in np.flatnonzero(np.diff(cuts)):
-            here = slice(cuts[part], cuts[part + 1])
-            yield _row(shard=number, part=part, prints=_packed(_steps(codes[here].astype(np.uint32))), counts=_packed(counts[here].astype(np.uint32)))
+            yield shard.row(number)
 
-    return texts.select("language", "text").mapInArrow(index, _SHARD_COLUMNS)
+    shards = texts.select("language", "text").mapInArrow(gather, "shard long, text binary, languages array<string>, names array<string>")
+    name = f"shards_{uuid.uuid4().hex}"
+    path = f"{shared_folder(texts.sparkSession)}/{name}"
+    shards.write.bucketBy(buckets, "shard").option("compression", "zstd").option("path", path).saveAsTable(name)
+    return texts.sparkSession.table(name)
 
 
 def _coded(phrases: Phrases, hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -153,13 +141,16 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(column).combine_chunks())
 
 
-def _by_shard(indexed: DataFrame, buckets: int) -> DataFrame:
-    """The table of shards, stored in buckets by shard, so that later steps find
-    each shard in place instead of moving it."""
-    name = f"shards_{uuid.uuid4().hex}"
-    path = f"{shared_folder(indexed.sparkSession)}/{name}"
-    indexed.write.bucketBy(buckets, "shard").option("compression", "zstd").option("path", path).saveAsTable(name)
-    return indexed.sparkSession.table(name)
+def _sent(shard: pa.Table, prints: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int, kind: type) -> pa.Table:
+    """Hashes (their low bits, if ``kind`` is short) and counts, packed into one
+    row for each part that sums them up. Parts rise with the hashes."""
+    order = np.argsort(prints)
+    prints, counts = prints[order].astype(kind), counts[order].astype(np.uint32)
+    cuts = np.searchsorted(part[order], np.arange(parts + 1).astype(np.uint64))
+    some = np.flatnonzero(np.diff(cuts))
+    ranges = [slice(cuts[part], cuts[part + 1]) for part in some]
+    packed = [[_packed(_steps(prints[here])) for here in ranges], [_packed(counts[here]) for here in ranges]]
+    return pa.table([pa.repeat(shard["shard"][0], len(some)), some.astype(np.int32), *packed], _PRINTS)
 
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
@@ -176,7 +167,16 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     texts = texts.select(F.coalesce("language", F.lit("und")).alias("language"), "text").where("text is not null")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = 1 + size // (8 * RANGE_HASHES)
-    indexed = _by_shard(indexed_texts(texts, parts), parts)
+    shards = stored_shards(texts, parts).groupBy("shard")
+
+    def started(shard: pa.Table) -> pa.Table:
+        """Hashes of the words and pairs of a shard, in 24 bits, and their counts."""
+        text, hashes = opened(shard)
+        index = PhraseIndex.of(text, len(hashes))
+        words = index.single_words()
+        pairs = index.longer(words, forwards=False)
+        codes = np.concatenate([_coded(phrases, hashes, parts) for phrases in (words, pairs)])
+        return _sent(shard, codes, np.concatenate([words.counts, pairs.counts]), codes >> _HALF, parts, np.uint32)
 
     def frequent(part: pa.Table) -> pa.Table:
         rows = [np.cumsum(steps, dtype=np.int32) for steps in _unpacked(part["prints"], np.uint32)]
@@ -192,11 +192,11 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     def grown(shard: pa.Table, found: pa.Table) -> pa.Table:
         if not len(shard):
             return _PRINTS.empty_table()
-        hashes = np.append(np.uint64(0), _flat(shard["hashes"]).view(np.uint64))
+        text, hashes = opened(shard)
         part = np.repeat(np.asarray(found["part"]).astype(np.uint64), np.asarray(pc.list_value_length(found["prints"])))
         known = np.sort(part << _HALF | _flat(found["prints"]).astype(np.uint64))
         is_known = lambda phrases: np.isin(_coded(phrases, hashes, parts), known)
-        index = PhraseIndex.of(_flat(shard["text"]), len(hashes))
+        index = PhraseIndex.of(text, len(hashes))
         phrases, prints, counts = index.single_words(), [], []
         for size in range(1, DEPTH + 1):
             if size > 1:  # pairs grow from their last word, longer phrases from their first ones, then from their last
@@ -204,15 +204,9 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
             edge = phrases.words[:, -2:] if size % 2 else phrases.words[:, :2]
             phrases = phrases.where(is_known(Phrases(edge, phrases.rows, phrases.back, phrases.counts)))
             prints.append(phrase_hashes(phrases.words, hashes))
-            counts.append(phrases.counts.astype(np.uint32))
-        prints, counts = np.concatenate(prints), np.concatenate(counts)
-        order = np.argsort(prints)
-        prints, counts = prints[order], counts[order]
-        cuts = np.searchsorted((prints >> _HALF) * np.uint64(parts) >> _HALF, np.arange(parts + 1).astype(np.uint64))
-        some = np.flatnonzero(np.diff(cuts))
-        ranges = [slice(cuts[part], cuts[part + 1]) for part in some]
-        packed = [[_packed(_steps(prints[here])) for here in ranges], [_packed(counts[here]) for here in ranges]]
-        return pa.table([pa.repeat(shard["shard"][0], len(some)), some.astype(np.int32), *packed], _PRINTS)
+            counts.append(phrases.counts)
+        prints = np.concatenate(prints)
+        return _sent(shard, prints, np.concatenate(counts), (prints >> _HALF) * np.uint64(parts) >> _HALF, parts, np.uint64)
 
     def totals(part: pa.Table) -> pa.Table:
         """For each frequent phrase, how often all shards have it, and one of
@@ -234,9 +228,9 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     def spelled(shard: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(shard):
             return _COUNTS.empty_table()
-        hashes = np.append(np.uint64(0), _flat(shard["hashes"]).view(np.uint64))
+        text, hashes = opened(shard)
         names, languages = (pc.list_flatten(shard[c]).combine_chunks() for c in ("names", "languages"))
-        text = np.pad(_flat(shard["text"]), (0, DEPTH))
+        text = np.pad(text, (0, DEPTH))
         spoken, language = np.unique(languages.to_numpy(zero_copy_only=False), return_inverse=True)
         words = np.bincount(language, np.bincount(text, minlength=len(hashes))[1:]).astype(np.int64)
         found = [pa.table([pa.array(spoken, pa.string()), pa.array([""] * len(spoken)), words], _COUNTS)]
@@ -254,9 +248,9 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
             found.append(pa.table([languages.take(pa.array(words[:, 0])), spelling, sums[which]], _COUNTS))
         return pa.concat_tables(found)
 
-    summed = indexed.where("part is not null").select("shard", "part", "prints", "counts").groupBy("part").applyInArrow(frequent, "shard long, part int, prints array<int>")
-    shards = indexed.where("part is null").select("shard", "text", "hashes", "languages", "names").groupBy("shard")
-    phrases = shards.cogroup(summed.groupBy("shard")).applyInArrow(grown, "shard long, part int, prints binary, counts binary")
+    sent = "shard long, part int, prints binary, counts binary"
+    summed = shards.applyInArrow(started, sent).groupBy("part").applyInArrow(frequent, "shard long, part int, prints array<int>")
+    phrases = shards.cogroup(summed.groupBy("shard")).applyInArrow(grown, sent)
     asked = phrases.groupBy("part").applyInArrow(totals, "shard long, prints array<long>, totals array<long>")
     counts = shards.cogroup(asked.groupBy("shard")).applyInArrow(spelled, "language string, phrase string, n long")
     return counts.groupBy("language", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
