@@ -185,16 +185,16 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
         first = np.flatnonzero(np.diff(prints[order], prepend=np.int32(-1)))
         enough = np.empty(len(prints), bool)
         enough[order] = np.repeat(np.add.reduceat(counts[order], first, dtype=np.int64) >= least, np.diff(np.append(first, len(prints))))
-        kept = np.add.reduceat(enough, np.cumsum([0, *map(len, rows[:-1])]), dtype=np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(prints[enough]))
-        return pa.table({"shard": part["shard"], "part": part["part"], "prints": lists})
+        own = np.split(enough, np.cumsum([*map(len, rows)])[:-1])
+        cells = [_packed(_steps(row[some])) if some.any() else None for row, some in zip(rows, own, strict=True)]
+        return pa.table({"shard": part["shard"], "part": part["part"], "prints": pa.array(cells, pa.binary())}).drop_null()
 
     def grown(shard: pa.Table, found: pa.Table) -> pa.Table:
         if not len(shard):
             return _PRINTS.empty_table()
         text, hashes = opened(shard)
-        part = np.repeat(np.asarray(found["part"]).astype(np.uint64), np.asarray(pc.list_value_length(found["prints"])))
-        known = np.sort(part << _HALF | _flat(found["prints"]).astype(np.uint64))
+        rows = zip(np.asarray(found["part"]).astype(np.uint64), _unpacked(found["prints"], np.uint32), strict=True)
+        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(part << _HALF | np.cumsum(steps, dtype=np.uint64) for part, steps in rows)]))
         is_known = lambda phrases: np.isin(_coded(phrases, hashes, parts), known)
         index = PhraseIndex.of(text, len(hashes))
         phrases, prints, counts = index.single_words(), [], []
@@ -249,7 +249,7 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
         return pa.concat_tables(found)
 
     sent = "shard long, part int, prints binary, counts binary"
-    summed = shards.applyInArrow(started, sent).groupBy("part").applyInArrow(frequent, "shard long, part int, prints array<int>")
+    summed = shards.applyInArrow(started, sent).groupBy("part").applyInArrow(frequent, "shard long, part int, prints binary")
     phrases = shards.cogroup(summed.groupBy("shard")).applyInArrow(grown, sent)
     asked = phrases.groupBy("part").applyInArrow(totals, "shard long, prints array<long>, totals array<long>")
     counts = shards.cogroup(asked.groupBy("shard")).applyInArrow(spelled, "language string, phrase string, n long")
