@@ -48,6 +48,47 @@ def gini(
     return agg.select(*by, value.alias(name), "n_rows")
 
 
+def concentrations(df: DataFrame, incomes: Sequence[str], w: str, by: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Several incomes of the same people, each along the order of each.
+
+    One row per group and ``order`` (the income that people are ranked by), with
+    a column for every income: 2 * sum(w z F) / sum(w z) - 1, where F is the rank
+    in that order and equal values share one. In its own order this is an
+    income's Gini. ``<income>_mean`` has the weighted means. Incomes must be
+    known and weights positive; a value is null if the mean is 0.
+    """
+    by = [*by, "order"]
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("order"), F.col(c).cast("double").alias("__x")) for c in incomes]))
+    rows = df.select("*", each.alias("__each")).select(*[c for c in df.columns], "__each.*")
+    merged = rows.groupBy(*by, "__x").agg(F.sum(w).alias("__w"), *[F.sum(F.col(w) * F.col(c)).alias(c) for c in incomes])
+    ranked = running_sums(merged, by, "__x", {"__c": "__w"}, rows_per_bucket=rows_per_bucket)
+    rank = (F.col("__c") - F.col("__w") / 2) / F.col("__c_total")
+    values = [F.when(F.sum(c) != 0, 2 * F.sum(F.col(c) * rank) / F.sum(c) - 1).alias(c) for c in incomes]
+    return ranked.groupBy(*by).agg(*values, *[(F.sum(c) / F.sum("__w")).alias(f"{c}_mean") for c in incomes])
+
+
+def group_differences(df: DataFrame, x: str, w: str, by: Sequence[str], factors: Sequence[str]) -> DataFrame:
+    """How much of the inequality within ``by`` lies between the groups of each factor.
+
+    Inequality is the mean log deviation sum(w / W * ln(mean / x)). One row per
+    value of ``by`` and ``factor``: ``n_groups``, ``total``, ``between`` (what is
+    left if all members of a group had its mean) and ``within``. Null is a group
+    of its own. Incomes and weights must be positive. All factors are summed in
+    one pass; only group totals are shuffled.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).cast("string").alias("level")) for c in factors]))
+    cx, cw = F.col(x), F.col(w)
+    groups = df.select(*by, x, w, cells.alias("__f")).groupBy(*by, "__f.factor", "__f.level")
+    groups = groups.agg(F.sum(cw).alias("__w"), F.sum(cw * cx).alias("__s"), F.sum(cw * F.log(cx)).alias("__l"))
+    whole = F.log(F.sum("__s") / F.sum("__w"))
+    parts = groups.groupBy(*by, "factor").agg(
+        F.count("*").cast("int").alias("n_groups"),
+        (whole - F.sum("__l") / F.sum("__w")).alias("total"),
+        (whole - F.sum(F.col("__w") * F.log(F.col("__s") / F.col("__w"))) / F.sum("__w")).alias("between"),
+    )
+    return parts.withColumn("within", F.col("total") - F.col("between"))
+
+
 def weighted_ranks(
     df: DataFrame,
     x: str,

@@ -220,7 +220,7 @@ def sample_sizes(t: SurveyTables) -> DataFrame:
     )
 
 
-def _head_rows(t: SurveyTables) -> DataFrame:
+def head_rows(t: SurveyTables) -> DataFrame:
     """Analysis rows with the head's features attached."""
     rows = inc.analysis_rows(t)
     head = pers.household_head_features(t)
@@ -228,7 +228,7 @@ def _head_rows(t: SurveyTables) -> DataFrame:
 
 
 def combined_indicator_rate(t: SurveyTables) -> DataFrame:
-    rows = _head_rows(t)
+    rows = head_rows(t)
     w = F.col("w")
     ok = w.isNotNull() & (w > 0)
     rows = rows.where(ok)
@@ -266,18 +266,21 @@ def head_main_activity(states: list[str]) -> F.Column:
 
 
 def poverty_by_head_activity(t: SurveyTables) -> DataFrame:
-    rows = _head_rows(t).withColumn("head_activity", head_main_activity(pers.STATES))
+    rows = head_rows(t).withColumn("head_activity", head_main_activity(pers.STATES))
     prof = _profile_by(rows, "head_activity")
     return prof.select(F.col("ecv_year").cast("int").alias("ecv_year"), "head_activity", "population", "pov_rate", "n_sample")
 
 
+def head_trait(prefix: str, names: list[str]) -> F.Column:
+    """The first of ``names`` whose dummy ``head_<prefix>_<name>`` is 1, else null."""
+    return F.coalesce(*[F.when(F.col(f"head_{prefix}_{name}") == 1, F.lit(name)) for name in names])
+
+
+EDUCATION_LEVELS = ["none", "prim", "sec_lo", "sec_hi", "sup"]
+
+
 def poverty_by_head_education(t: SurveyTables) -> DataFrame:
-    levels = ["none", "prim", "sec_lo", "sec_hi", "sup"]
-    educ = None
-    for lv in levels:
-        cond = F.col(f"head_educ_{lv}") == 1
-        educ = F.when(cond, F.lit(lv)) if educ is None else educ.when(cond, F.lit(lv))
-    rows = _head_rows(t).withColumn("head_educ", educ)
+    rows = head_rows(t).withColumn("head_educ", head_trait("educ", EDUCATION_LEVELS))
     prof = _profile_by(rows, "head_educ")
     return prof.select(F.col("ecv_year").cast("int").alias("ecv_year"), "head_educ", "population", "pov_rate", "n_sample")
 

@@ -363,16 +363,13 @@ def poverty_by_urbanisation(t: SurveyTables) -> DataFrame:
     return prof.select(F.col("ecv_year").cast("int").alias("ecv_year"), "density", "population", "mean_inc", "pov_rate")
 
 
+def tenure_label() -> F.Column:
+    """``own``, ``rent`` or ``free`` by the tenure dummies, else null."""
+    return F.coalesce(*[F.when(F.col(f"hh_house_{name}") == 1, F.lit(name)) for name in ("own", "rent", "free")])
+
+
 def poverty_by_tenure(t: SurveyTables) -> DataFrame:
-    rows = analysis_rows(t)
-    ten = tenure_columns(F.col("ecv_year"))
-    rows = rows.withColumns(ten)
-    tenure = (
-        F.when(F.col("hh_house_own") == 1, F.lit("own"))
-        .when(F.col("hh_house_rent") == 1, F.lit("rent"))
-        .when(F.col("hh_house_free") == 1, F.lit("free"))
-    )
-    rows = rows.withColumn("tenure", tenure)
+    rows = analysis_rows(t).withColumns(tenure_columns(F.col("ecv_year"))).withColumn("tenure", tenure_label())
     mort = F.col("hh_mortgage")
     w = F.col("w")
     extra = [

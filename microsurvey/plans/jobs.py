@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from microsurvey.plans import divides
 from microsurvey.plans import households as hh
 from microsurvey.plans import income as inc
 from microsurvey.plans import persons as pers
@@ -458,6 +459,26 @@ def poverty_persistence_by_region(spark: SparkSession, data_dir: str) -> DataFra
     return studies.poverty_persistence_by_region(_t(spark, data_dir))
 
 
+def inequality_between_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divides.inequality_between_groups(_t(spark, data_dir))
+
+
+def transfer_redistribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divides.transfer_redistribution(_t(spark, data_dir))
+
+
+def immigrant_poverty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divides.immigrant_poverty_gap(_t(spark, data_dir))
+
+
+def poverty_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divides.poverty_risk_factors(_t(spark, data_dir))
+
+
+def social_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return divides.social_exclusion_report(_t(spark, data_dir))
+
+
 def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare redelivered chunks with what they replace; the changed records
     are written beside the other outputs."""
