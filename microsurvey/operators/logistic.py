@@ -58,29 +58,27 @@ def grouped_logit(df: DataFrame, y: str, terms: Sequence[str], w: str, by: str)
             out[at, at] = sums[name][-1]
         return out
 
-    def sums_of(*columns: Column) -> dict[int, Sequence[float]]:
-        return {r[0]: r[1:] for r in rows.groupBy("__g").agg(*columns).collect()}
+    # Coefficients come as a small table, one row a group: as literals they would
+    # make Spark compile every step anew.
+    score = F.col("__b")[k]
+    for i, c in enumerate(terms):
+        score = score + F.col("__b")[i] * F.col(c)
+    p = F.col("__p")
 
-    b = np.zeros(k + len(names))
+    def sums_of(b: np.ndarray, *columns: Column) -> dict[int, Sequence[float]]:
+        table = spark.createDataFrame([(g, [*b[:k].tolist(), c]) for g, c in zip(names, b[k:].tolist(), strict=True)], "__g long, __b array<double>")
+        chances = rows.join(F.broadcast(table), "__g").withColumn("__p", 1 / (1 + F.exp(-score))).drop("__b")
+        return {r[0]: r[1:] for r in chances.groupBy("__g").agg(*columns).collect()}
+
+    b, slope = np.zeros(k + len(names)), F.col("__w") * (F.col(y) - p)
     for _ in range(MAX_STEPS):
-        p = _chance(b, terms, names)
-        slope = F.col("__w") * (F.col(y) - p)
-        sums = sums_of(*[F.sum(slope * F.col(c)) for c in terms], F.sum(slope), *products(F.col("__w") * p * (1 - p)))
+        sums = sums_of(b, *[F.sum(slope * F.col(c)) for c in terms], F.sum(slope), *products(F.col("__w") * p * (1 - p)))
         slopes = np.append(np.sum([sums[g][:k] for g in names], 0), [sums[g][k] for g in names])
         inverse = np.linalg.pinv(matrix({g: s[k + 1 :] for g, s in sums.items()}), hermitian=True)
         step = inverse @ slopes
         b = b + step
         if np.abs(step).max() < 1e-9:
             break
-    error = F.col("__w") * (F.col(y) - _chance(b, terms, names))
-    spread = np.diag(inverse @ matrix(sums_of(*products(error * error))) @ inverse)[:k]
+    spread = np.diag(inverse @ matrix(sums_of(b, *products(slope * slope))) @ inverse)[:k]
     errors = np.sqrt(np.maximum(spread, 0) * n / (n - 1)).tolist()
     return spark.createDataFrame([(c, v, e, float(np.exp(v)), n) for c, v, e in zip(terms, b[:k].tolist(), errors, strict=True)], schema)
-
-
-def _chance(b: np.ndarray, terms: list[str], groups: list[int]) -> Column:
-    constants = F.create_map(*[F.lit(v) for pair in zip(groups, b[len(terms) :].tolist(), strict=True) for v in pair])
-    score = constants[F.col("__g")]
-    for c, v in zip(terms, b.tolist(), strict=False):
-        score = score + F.col(c) * v
-    return 1 / (1 + F.exp(-score))
