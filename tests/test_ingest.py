@@ -238,3 +238,22 @@ def test_report_over_stacked_waves(spark, data_root):
     expected_rows = cur.fetchall()
     problem = same_rows(report.columns, expected_rows, [tuple(r) for r in report.collect()])
     assert problem is None, problem
+
+
+def test_ingest_without_delivered_rows_is_an_empty_table(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="no-adults-")
+    t = SurveyTables(spark, f"{data_root}/sf0.001")
+    t.wave_lines().where("file_name not like '%p%.csv.xz'").write.parquet(f"{folder}/wave_lines.parquet")
+    t.wave_manifest().write.parquet(f"{folder}/wave_manifest.parquet")
+    t.variable_dictionary().write.parquet(f"{folder}/variable_dictionary.parquet")
+    rows = jobs.ingest_adult_detail(spark, folder)
+    assert rows.count() == 0
+    assert rows.dtypes == W.wanted_variables(t.variable_dictionary())["p"]
+
+
+def test_ingest_jobs_keep_their_quarantined_lines_apart(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    quarantine = jobs.malformed_line_quarantine(spark, folder)
+    files = set(quarantine.inputFiles())
+    jobs.ingest_household_register(spark, folder)
+    assert set(spark.read.schema(quarantine.schema).parquet(output_dir(spark, "quarantine", folder)).inputFiles()) == files
