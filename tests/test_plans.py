@@ -9,6 +9,7 @@ import re
 import pytest
 
 from microsurvey.plans import jobs
+from microsurvey.sources.tables import SurveyTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -48,3 +49,8 @@ def test_report_scan_prunes_columns(spark, data_root):
     schemas = [line.split("ReadSchema: ", 1)[1] for line in plan.splitlines() if "ReadSchema: " in line]
     read = " ".join(schemas) if schemas else plan
     assert "HY020" not in read and "DB040" not in read and "vhRentaAIa" not in read
+
+
+def test_adults_are_spread_over_all_partitions_before_repeats_are_dropped(spark, data_root):
+    adults = SurveyTables(spark, f"{data_root}/sf0.001").adult_detail()
+    assert adults.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
