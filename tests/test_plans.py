@@ -9,6 +9,7 @@ import re
 import pytest
 
 from microsurvey.plans import jobs
+from microsurvey.sources import waves
 from microsurvey.sources.tables import SurveyTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -54,3 +55,17 @@ def test_report_scan_prunes_columns(spark, data_root):
 def test_adults_are_spread_over_all_partitions_before_repeats_are_dropped(spark, data_root):
     adults = SurveyTables(spark, f"{data_root}/sf0.001").adult_detail()
     assert adults.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to be broadcast unasked."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_of_a_delivery_are_not_gathered_in_one_task(spark, data_root, large_tables):
+    t = SurveyTables(spark, f"{data_root}/sf0.001")
+    for rows in (waves.malformed_lines(t.wave_lines()), waves.latest_deliveries(t.wave_lines())):
+        assert "SortMergeJoin" not in _plan(rows)
