@@ -71,6 +71,6 @@ def test_lines_of_a_delivery_are_not_gathered_in_one_task(spark, data_root, larg
         assert "SortMergeJoin" not in _plan(rows)
 
 
-@pytest.mark.parametrize("name", ["household_activity"])
+@pytest.mark.parametrize("name", ["household_activity", "monthly_activity_rates"])
 def test_monthly_codes_are_reduced_before_repeats_are_dropped(spark, data_root, name):
     assert "first(PL2" not in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
