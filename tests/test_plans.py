@@ -74,3 +74,9 @@ def test_lines_of_a_delivery_are_not_gathered_in_one_task(spark, data_root, larg
 @pytest.mark.parametrize("name", ["household_activity", "monthly_activity_rates"])
 def test_monthly_codes_are_reduced_before_repeats_are_dropped(spark, data_root, name):
     assert "first(PL2" not in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+
+
+@pytest.mark.parametrize("name", ["household_database"])
+def test_households_keep_the_number_of_partitions(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"hashpartitioning\(DB010#\d+, DB030#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
