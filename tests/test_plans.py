@@ -76,7 +76,7 @@ def test_monthly_codes_are_reduced_before_repeats_are_dropped(spark, data_root,
     assert "first(PL2" not in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
 
 
-@pytest.mark.parametrize("name", ["household_database"])
+@pytest.mark.parametrize("name", ["household_database", "inequality_between_groups"])
 def test_households_keep_the_number_of_partitions(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert re.search(r"hashpartitioning\(DB010#\d+, DB030#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
