@@ -89,9 +89,9 @@ def process_batch(
     if touched.isEmpty():
         return
     landing = spark.read.schema(landed.schema).parquet(tables.landing())
-    lines = landing.join(touched, W.CHUNK, "left_semi").drop("epoch").dropDuplicates(LINE_KEYS)
+    lines = landing.join(F.broadcast(touched), W.CHUNK, "left_semi").drop("epoch")
     # The touched chunks' latest lines feed six writes; keep them for the batch.
-    latest = W.latest_deliveries(lines).persist()
+    latest = W.latest_deliveries(lines).dropDuplicates(LINE_KEYS).persist()
     try:
         _rebuild_chunks(latest, tables, manifest, wanted)
     finally:
@@ -104,7 +104,7 @@ def _rebuild_chunks(latest: DataFrame, tables: WaveStreamTables, manifest: DataF
     lines_of_files = W.with_file_year(latest, manifest)
     for kind, variables in wanted.items():
         hdr = W.header_positions(W.header_table(lines_of_files), variables)
-        data = lines_of_files.where((F.col("line_no") > 1) & (F.col("type") == kind)).join(hdr, W.DELIVERY, "inner")
+        data = lines_of_files.where((F.col("line_no") > 1) & (F.col("type") == kind)).join(F.broadcast(hdr), W.DELIVERY, "inner")
         data = data.withColumn("__cells", W.split_fields(F.col("line"))).where(F.size("__cells") == F.col("n_expected"))
         typed = data.select("file_name", "chunk_id", "delivered_at", "__header", "line", *W.typed_columns(variables))
         _overwrite(typed, tables.typed(kind), ["file_name", "chunk_id"])
@@ -114,7 +114,7 @@ def _rebuild_chunks(latest: DataFrame, tables: WaveStreamTables, manifest: DataF
 
     data = latest.where(F.col("line_no") > 1)
     hdr = W.header_table(latest).select(*W.DELIVERY, "n_expected")
-    flagged = data.join(hdr, W.DELIVERY, "left").withColumn(
+    flagged = data.join(F.broadcast(hdr), W.DELIVERY, "left").withColumn(
         "__ok", W.field_count(F.col("line")) == F.col("n_expected")
     )
     counts = flagged.groupBy(*W.CHUNK).agg(
