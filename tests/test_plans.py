@@ -9,7 +9,7 @@ import re
 import pytest
 
 from microsurvey.plans import jobs
-from microsurvey.sources import waves
+from microsurvey.sources import revisions, waves
 from microsurvey.sources.tables import SurveyTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -71,6 +71,13 @@ def test_lines_of_a_delivery_are_not_gathered_in_one_task(spark, data_root, larg
         assert "SortMergeJoin" not in _plan(rows)
 
 
+def test_compared_deliveries_are_not_gathered_in_one_task(spark, data_root, large_tables):
+    t = SurveyTables(spark, f"{data_root}/sf0.001")
+    lines = waves.with_file_year(t.wave_lines(), t.wave_manifest())
+    wanted = {"d": waves.wanted_variables(t.variable_dictionary())["d"]}
+    assert "SortMergeJoin" not in _plan(revisions.delivery_rows(lines, wanted))
+
+
 @pytest.mark.parametrize("name", ["household_activity", "monthly_activity_rates"])
 def test_monthly_codes_are_reduced_before_repeats_are_dropped(spark, data_root, name):
     assert "first(PL2" not in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
