@@ -105,8 +105,7 @@ def _rebuild_chunks(latest: DataFrame, tables: WaveStreamTables, manifest: DataF
     for kind, variables in wanted.items():
         hdr = W.header_positions(W.header_table(lines_of_files), variables)
         data = lines_of_files.where((F.col("line_no") > 1) & (F.col("type") == kind)).join(F.broadcast(hdr), W.DELIVERY, "inner")
-        data = data.withColumn("__cells", W.split_fields(F.col("line"))).where(F.size("__cells") == F.col("n_expected"))
-        typed = data.select("file_name", "chunk_id", "delivered_at", "__header", "line", *W.typed_columns(variables))
+        typed = W.cut_lines(data).select("file_name", "chunk_id", "delivered_at", "__header", "line", *W.typed_columns(variables))
         _overwrite(typed, tables.typed(kind), ["file_name", "chunk_id"])
 
     bad = W.malformed_lines(latest)

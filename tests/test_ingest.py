@@ -12,6 +12,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from microsurvey.plans import jobs
 from microsurvey.session import output_dir
@@ -166,6 +167,26 @@ def test_equal_lines_under_other_headers_are_different_records(spark):
     assert sorted(map(tuple, W.typed_rows(W.parsed_lines(lines, manifest, "d", names), names).collect())) == [(7, 8), (8, 7)]
 
 
+def test_long_quoted_lines_are_split(spark):
+    # Made-up lines: many quoted cells, and one cell of many quoted parts.
+    many = ",".join(f'"a,{i}"' for i in range(20_000))
+    parts = "".join(f'"b,{i}"' for i in range(20_000))
+    lines = spark.createDataFrame([(many,), (f",{parts},",), (',"x, y" ,,"open, end',), ("",), (",",)], "line string")
+    got = lines.select(W.split_fields(F.col("line")), W.field_count(F.col("line"))).collect()
+    assert [n for _, n in got] == [20_000, 3, 4, 1, 2] == [len(cells) for cells, _ in got]
+    assert got[0][0][-1] == '"a,19999"' and got[1][0] == ["", parts, ""]
+    assert got[2][0] == ["", '"x, y" ', "", '"open, end"']
+
+
+def test_cells_are_cleaned_alike_with_and_without_quotes(spark):
+    # Made-up cells: the second line is the first one with quotes and spaces.
+    lines = spark.createDataFrame([("a,NA,,7,x7,NaN",), (' "a" ,"NA", ,"7",x7 ,"NaN"',)], "line string")
+    names = [("A", "string"), ("B", "string"), ("C", "string"), ("D", "int"), ("E", "int"), ("F", "double"), ("G", "int"), ("B2", "int")]
+    at = {f"__i_{name}": F.lit(i) for (name, _), i in zip(names, (1, 2, 3, 4, 5, 6, 0, 2), strict=True)}
+    rows = W.cut_lines(lines.withColumns(at | {"n_expected": F.lit(6)})).select(*W.typed_columns(names)).collect()
+    assert [str(tuple(r)) for r in rows] == ["('a', None, None, 7, None, nan, None, None)"] * 2
+
+
 def test_stacking_follows_corrected_stored_years(spark, data_root):
     from microsurvey.sources import stacking
 
