@@ -187,6 +187,19 @@ def test_cells_are_cleaned_alike_with_and_without_quotes(spark):
     assert [str(tuple(r)) for r in rows] == ["('a', None, None, 7, None, nan, None, None)"] * 2
 
 
+def test_stacking_keeps_repeated_rows_once_and_the_session_as_it_was(spark, data_root):
+    from microsurvey.sources import stacking
+
+    t = SurveyTables(spark, f"{data_root}/sf0.001")
+    twice = {name: t.raw(name).unionByName(t.raw(name)) for name in W.TABLE_OF_TYPE.values()}
+    once, again = (
+        sorted(map(tuple, stacking.stack_waves(spark, tables, tempfile.mkdtemp(prefix="stacked-")).collect()))
+        for tables in (t, t.with_frames(**twice))
+    )
+    assert once == again
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None
+
+
 def test_stacking_follows_corrected_stored_years(spark, data_root):
     from microsurvey.sources import stacking
 
