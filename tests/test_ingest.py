@@ -245,6 +245,18 @@ def test_export_writes_every_household_once(spark, data_root):
     assert out == {y: (n, 68) for y, n in table.items()}
 
 
+def test_export_takes_more_tasks_for_more_persons(spark, data_root, monkeypatch):
+    d = f"{data_root}/sf0.001"
+    persons = spark.read.parquet(f"{d}/person_register.parquet").count()
+    monkeypatch.setattr(jobs, "PERSONS_PER_TASK", persons // 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = sum(r["n_rows"] for r in jobs.export_by_year(spark, d).collect())
+    assert rows == spark.read.parquet(f"{d}/hh_register.parquet").count()
+    files = spark.read.csv(output_dir(spark, "export", d)).inputFiles()
+    assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 2 * int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_report_over_stacked_waves(spark, data_root):
     from compare import SQL_DIR, same_rows
 
